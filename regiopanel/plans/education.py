@@ -92,7 +92,7 @@ def ingest(store: Store, responses: DataFrame, batch_id: str | None = None) -> D
 def fetch_and_record(
     spark: SparkSession,
     url_template: str,
-    fetch: api.Fetch = api.http_fetch,
+    fetch: api.Fetch | None = None,
     first_year: int = payloads.FIRST_YEAR,
     last_year: int = payloads.LAST_YEAR,
 ) -> DataFrame:

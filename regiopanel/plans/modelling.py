@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from regiopanel.operators import models
 from regiopanel.operators.aggregate import ranked
+from regiopanel.sources import workspace
 
 FEATURES = ("pct_no_doctor", "avg_median_income", "education_rate")
 LABEL_SOURCE = "disability_prevalence"
@@ -79,6 +80,7 @@ class ModelStudy:
             scaled_rows.where(~F.col("is_test")), KEYS, FOLDS, SEED, tie_breakers=("label", *Z_FEATURES)
         )
         test = scaled_rows.where(F.col("is_test")).withColumn("fold", F.lit(None).cast("int"))
+        workspace.checkpoint_root(scaled_rows.sparkSession)
         table = models.assemble(train.unionByName(test), Z_FEATURES).checkpoint(eager=True)
         study = cls(table)
         tr = study.train

@@ -287,8 +287,13 @@ def state_means(panel_df: DataFrame) -> DataFrame:
 
 
 def top_states(means: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` states with the highest mean prevalence (NULLs last, ties by name)."""
-    order = [F.col("disability_prevalence").desc_nulls_last(), F.col("state_name").asc_nulls_last()]
+    """The ``k`` states with the highest mean prevalence (NULLs last, ties by name).
+
+    Means of two-decimal values that are equal in exact arithmetic can differ
+    in their last bits depending on summation order; ranking on the mean
+    rounded to nine places makes such ties fall to the name, on any cluster.
+    """
+    order = [F.round("disability_prevalence", 9).desc_nulls_last(), F.col("state_name").asc_nulls_last()]
     return aggregate.top_k(means, order, k).select("position", "state_name", *MEASURES)
 
 

@@ -8,8 +8,8 @@ as a row with its error. The responses are checkpointed to the shared folder
 so that a recomputation reads them instead of requesting again.
 
 ``fetch`` is pluggable: any function ``(url, timeout) -> (status, body, error)``
-that can be pickled to the executors. ``http_fetch`` handles http(s) and
-file URLs with the standard library.
+that can be pickled to the executors (a closure travels by value).
+``http_fetcher()`` handles http(s) and file URLs with the standard library.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiopanel.sources import workspace
+
 Fetch = Callable[[str, float], tuple[int | None, str | None, str | None]]
 
 RESPONSE_SCHEMA = (
@@ -28,26 +30,34 @@ RESPONSE_SCHEMA = (
 )
 
 
-def http_fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
-    """GET ``url``; returns (status, body, error). A timeout has no status."""
-    import urllib.error
-    import urllib.request
+def http_fetcher() -> Fetch:
+    """A fetch function for http(s) and file URLs: ``(url, timeout) -> (status, body, error)``.
+
+    Built as a closure so it ships to the executors by value, without the
+    package having to be importable there. A timeout has no status.
+    """
+
+    def fetch(url: str, timeout: float) -> tuple[int | None, str | None, str | None]:
+        import urllib.error
+        import urllib.request
+
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                status = getattr(resp, "status", None) or 200
+                return status, resp.read().decode("utf-8"), None
+        except urllib.error.HTTPError as e:
+            return e.code, None, f"{e.code} {e.reason}"
+        except Exception as e:  # a failed year is a row, not a failed job
+            return None, None, f"{type(e).__name__}: {e}"
 
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            return status, resp.read().decode("utf-8"), None
-    except urllib.error.HTTPError as e:
-        return e.code, None, f"{e.code} {e.reason}"
-    except Exception as e:  # a failed year is a row, not a failed job
-        return None, None, f"{type(e).__name__}: {e}"
+    return fetch
 
 
 def fetch_years(
     spark: SparkSession,
     years: Iterable[int],
     url_template: str,
-    fetch: Fetch = http_fetch,
+    fetch: Fetch | None = None,
     timeout: float = 30.0,
     parallelism: int = 8,
     persist: bool = True,
@@ -59,6 +69,7 @@ def fetch_years(
     Returns ``year, url, requested_at, status, body, error``; the rows are
     checkpointed (when ``persist``) so later actions never request again.
     """
+    fetch = fetch or http_fetcher()
     year_list = sorted(set(int(y) for y in years))
     requests = spark.createDataFrame([(y,) for y in year_list], "year int").withColumn(
         "url", F.format_string(url_template.replace("%", "%%").replace("{year}", "%d"), F.col("year"))
@@ -77,7 +88,10 @@ def fetch_years(
             ).astype({"status": "Int32"})
 
     responses = requests.mapInPandas(run, RESPONSE_SCHEMA)
-    return responses.checkpoint(eager=True) if persist else responses
+    if not persist:
+        return responses
+    workspace.checkpoint_root(spark)
+    return responses.checkpoint(eager=True)
 
 
 def outcomes(responses: DataFrame) -> DataFrame:

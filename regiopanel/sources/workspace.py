@@ -3,8 +3,11 @@
 Jobs that write intermediate data (stores, exports, stream checkpoints, cut
 lineage) put it under the cluster's shared checkpoint folder, read from the
 session (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``), so
-every executor sees it and a lost executor loses nothing. Each run takes a
-new sub-folder; nothing here deletes anything.
+every executor sees it and a lost executor loses nothing. When the session
+names none, the folder ``_checkpoints`` under the session's warehouse - the
+shared location managed tables already live in - is used and set as the
+checkpoint folder. Each run takes a new sub-folder; nothing here deletes
+anything.
 """
 
 from __future__ import annotations
@@ -15,15 +18,13 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder, set to one under the warehouse if unset."""
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No shared checkpoint folder: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 

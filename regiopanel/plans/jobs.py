@@ -36,6 +36,11 @@ def _sums(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.state_year_sums(tables.survey(spark, source_dir))
 
 
+def _shared_sums(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The survey sums for jobs with several branches over them: one scan, checkpointed."""
+    return study.shared_sums(tables.survey(spark, source_dir))
+
+
 # -- counts and lookups -------------------------------------------------------
 def row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows each source contributes at load time: fact rows, income, health, education."""
@@ -214,7 +219,7 @@ def join_health(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def join_year_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    sums = _sums(spark, source_dir)
+    sums = _shared_sums(spark, source_dir)
     return study.join_year_level(
         study.join_health(sums, tables.health(spark, source_dir)),
         study.prevalence_vs_income(sums, tables.income(spark, source_dir)),
@@ -288,7 +293,7 @@ def melt_drop_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- statistics ---------------------------------------------------------------------
 def pearson(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.correlations(
-        _sums(spark, source_dir),
+        _shared_sums(spark, source_dir),
         tables.income(spark, source_dir),
         tables.health(spark, source_dir),
         tables.payloads(spark, source_dir),

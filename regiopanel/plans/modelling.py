@@ -75,13 +75,23 @@ class ModelStudy:
         return self.table.where(F.col("is_test"))
 
     @classmethod
-    def fit(cls, scaled_rows: DataFrame, parallelism: int = 6) -> "ModelStudy":
+    def fit(cls, scaled_rows: DataFrame, parallelism: int = 18, rows_per_partition: int = 50_000) -> "ModelStudy":
+        """Fit the three models on the training rows and on each of the five folds.
+
+        The modelling table holds one row per state-year, so it stays small
+        whatever the survey's size; it is checkpointed once and cut into as
+        few partitions as its size needs, because each boosting stage runs
+        several Spark jobs and, on small inputs, task count is what costs.
+        All 18 fits run concurrently.
+        """
         train = models.assign_folds(
             scaled_rows.where(~F.col("is_test")), KEYS, FOLDS, SEED, tie_breakers=("label", *Z_FEATURES)
         )
         test = scaled_rows.where(F.col("is_test")).withColumn("fold", F.lit(None).cast("int"))
         workspace.checkpoint_root(scaled_rows.sparkSession)
         table = models.assemble(train.unionByName(test), Z_FEATURES).checkpoint(eager=True)
+        n_rows = table.count()
+        table = table.coalesce(max(1, -(-n_rows // rows_per_partition)))
         study = cls(table)
         tr = study.train
         jobs = {}

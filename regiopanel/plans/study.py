@@ -28,7 +28,7 @@ from regiopanel.functions import clamp, round_half_away
 from regiopanel.operators import aggregate, stats
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import survey as survey_plan
-from regiopanel.sources import payloads
+from regiopanel.sources import payloads, workspace
 
 MEASURES = ("pct_no_doctor", "avg_median_income", "education_rate", "disability_prevalence")
 PANEL_COLUMNS = ("year", "state_name", "state", *MEASURES)
@@ -54,6 +54,21 @@ def state_year_sums(survey: DataFrame) -> DataFrame:
     )
 
 
+def shared_sums(survey: DataFrame) -> DataFrame:
+    """``state_year_sums`` computed once and checkpointed to the shared folder.
+
+    Jobs with several branches over the sums (the panel, the correlations,
+    the coverage report) use this. Without it each branch would scan the
+    survey again: Catalyst pushes every branch's own filters (non-null join
+    keys, the education years) below the aggregate, so the branches stop
+    being identical and their exchanges are not reused. The checkpoint holds
+    one row per (year, location) and also cuts the lineage, so a lost
+    executor never sends the job back to the survey.
+    """
+    workspace.checkpoint_root(survey.sparkSession)
+    return state_year_sums(survey).checkpoint(eager=True)
+
+
 def prevalence_by_state(sums: DataFrame) -> DataFrame:
     """Prevalence per (state code, state name), all years pooled (NULL years included)."""
     return (
@@ -226,14 +241,14 @@ def panel(survey: DataFrame, income: DataFrame, health: DataFrame, responses: Da
     Only state-years present in the survey, the health file, the regional
     income (by year) and the education responses survive.
     """
-    sums = state_year_sums(survey)
+    sums = shared_sums(survey)
     year_level = join_year_level(join_health(sums, health), prevalence_vs_income(sums, income))
     return panel_from(year_level, prevalence_vs_education(sums, responses))
 
 
 def panel_coverage(survey: DataFrame, income: DataFrame, health: DataFrame, responses: DataFrame) -> DataFrame:
     """Which sources cover each (year, name), and whether it reaches the panel."""
-    sums = state_year_sums(survey)
+    sums = shared_sums(survey)
     by_year = prevalence_by_state_year(sums)
     paired = join_health(sums, health)
     yearly = prevalence_vs_income(sums, income)

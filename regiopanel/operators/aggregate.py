@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiopanel.operators.reshape import quoted
+
 
 def conditional_mean(
     df: DataFrame,
@@ -94,7 +96,7 @@ def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
     The first grouping hashes on every column, so rows of one hot key spread
     over all reducers; only the second, already tiny, grouping is by ``key``.
     """
-    copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = df.groupBy(*[F.col(quoted(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return copies.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from regiopanel.functions import parse_decimal
+from regiopanel.operators.reshape import quoted
 
 # How a typed projection reads each source column.
 PARSE = "parse"        # text -> double (plain decimal numbers only), then the target type
@@ -82,12 +83,12 @@ def filter_equals(df: DataFrame, column: str, value, keep: Sequence[str] | None
 
 def stringify_columns(df: DataFrame) -> DataFrame:
     """Every column as nullable text, names unchanged."""
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
+    return df.select(*[F.col(quoted(c)).cast("string").alias(c) for c in df.columns])
 
 
 def select_numeric(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     """Only the numeric columns, in order, minus ``exclude`` (e.g. key columns)."""
     skip = set(exclude)
     return df.select(
-        *[f"`{f.name}`" for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
+        *[quoted(f.name) for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
     )

@@ -17,6 +17,11 @@ from pyspark.sql import functions as F
 from regiopanel.functions import to_double
 
 
+def quoted(name: str) -> str:
+    """A column reference that takes ``name`` literally (dots, spaces, backticks)."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def value_columns(df: DataFrame, ids: Sequence[str]) -> list[str]:
     id_set = set(ids)
     return [c for c in df.columns if c not in id_set]
@@ -32,12 +37,12 @@ def unpivot_wide(
     values = value_columns(df, ids)
     types = {f.name: f.dataType for f in df.schema.fields}
     typed = df.select(
-        *[F.col(f"`{c}`") for c in ids],
-        *[to_double(F.col(f"`{c}`"), types[c]).alias(c) for c in values],
+        *[F.col(quoted(c)) for c in ids],
+        *[to_double(F.col(quoted(c)), types[c]).alias(c) for c in values],
     )
     if not values:
         return typed.select(*ids, F.lit(None).cast("string").alias(label), F.lit(None).cast("double").alias(value)).limit(0)
-    return typed.unpivot(list(ids), values, label, value)
+    return typed.unpivot([F.col(quoted(c)) for c in ids], [F.col(quoted(c)) for c in values], label, value)
 
 
 def melt_drop_nulls(

@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 
 from regiopanel.functions import is_decimal_text
 from regiopanel.operators import clean, reshape
+from regiopanel.operators.reshape import quoted
 
 ID_COLUMNS = ("Year", "Metric", "Demographic")
 # The access measure: adults without a personal doctor, except the race/ethnicity breakdown.
@@ -85,7 +86,7 @@ def column_audit(health: DataFrame, survey: DataFrame) -> DataFrame:
                     F.struct(
                         F.lit(c).alias("column_name"),
                         F.lit(isinstance(types[c], StringType)).alias("is_text"),
-                        F.col(f"`{c}`").cast("string").alias("cell"),
+                        F.col(quoted(c)).cast("string").alias("cell"),
                     )
                     for c in values
                 ]

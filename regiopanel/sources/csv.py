@@ -10,24 +10,33 @@ them by default, which would silently change text such as ``"Region "``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from regiopanel.operators.reshape import quoted
 
 _COMMON = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
+# Spark's reader returns NULL for both an unquoted empty field and a quoted
+# empty string when NULL is written as an empty field. Reading the quoted
+# empty string as this marker, then mapping it back, keeps the two apart.
+_EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference pass).
 
     Columns are matched by header name, so file column order does not matter.
     """
-    return (
+    df = (
         spark.read.options(**_COMMON)
+        .option("emptyValue", _EMPTY_MARK)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
         .option("ignoreLeadingWhiteSpace", "false")
@@ -36,6 +45,14 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
         .schema(schema)
         .csv(path)
     )
+    return df.select(
+        *[
+            F.when(F.col(quoted(f.name)) == _EMPTY_MARK, F.lit("")).otherwise(F.col(quoted(f.name))).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(quoted(f.name))
+            for f in df.schema.fields
+        ]
+    )
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -43,6 +60,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     (
         df.write.mode(mode)
         .options(**_COMMON)
+        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)

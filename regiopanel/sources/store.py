@@ -85,7 +85,7 @@ class Store:
         return f"`{self.tables_db}`.`{_check_name(name)}`"
 
     def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(name), self.tables_db)
+        return self.spark.catalog.tableExists(f"{self.tables_db}.{_check_name(name)}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.table_ref(name))
@@ -116,7 +116,7 @@ class Store:
         return f"`{self.docs_db}`.`{_check_name(name)}`"
 
     def has_collection(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(name), self.docs_db)
+        return self.spark.catalog.tableExists(f"{self.docs_db}.{_check_name(name)}")
 
     def read_collection(self, name: str, schema: StructType | str, one: bool = False) -> DataFrame:
         """All documents of a collection (or the first by ``_id``); none if it is missing."""

@@ -166,7 +166,7 @@ def regional_income(income: DataFrame) -> DataFrame:
 def yearly_income(income: DataFrame) -> DataFrame:
     """Mean regional median household income per year (NULL medians ignored)."""
     return (
-        regional_income(income)
+        income.where(F.col("Stratification") == REGION_STRATUM)
         .groupBy(F.col("Year").alias("year"))
         .agg(F.avg("Median_Income").alias("avg_median_income"))
     )

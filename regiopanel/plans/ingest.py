@@ -7,9 +7,9 @@ and report each table's row count. Every writer is "create unless present",
 so a rerun after a stop never holds rows twice, and the reset at the start
 removes whatever a stopped run left behind.
 
-Each source is read once per table it feeds. The survey scan prunes to the
-fourteen fact columns (lookups read one or two) and filters rows without a
-measure inside the parquet reader.
+The survey extract is scanned once: its scan prunes to the fourteen fact
+columns and drops rows without a measure inside the parquet reader, and the
+lookups are then read from the written fact table.
 """
 
 from __future__ import annotations
@@ -51,11 +51,28 @@ def _written_or_computed(store: Store, name: str, df: DataFrame) -> DataFrame:
 
 
 def survey_ingest(store: Store, survey: DataFrame) -> DataFrame:
-    """Write the fact table and its three lookups (each unless present); return the fact rows."""
-    facts = _written_or_computed(store, FACT_TABLE, survey_plan.fact_table(survey))
-    store.write_if_absent(CATEGORY_TABLE, survey_plan.category_lookup(survey))
-    store.write_if_absent(INDICATOR_TABLE, survey_plan.indicator_lookup(survey))
-    store.write_if_absent(STRATIFICATION_TABLE, survey_plan.stratification_lookup(survey))
+    """Write the fact table and its three lookups (each unless present); return the fact rows.
+
+    When the fact table is written now, the lookups are read from it - it
+    holds the same category, indicator and stratum text as the source's fact
+    rows, already filtered and narrower - so the raw extract is scanned once.
+    """
+    wrote = store.write_if_absent(FACT_TABLE, survey_plan.fact_table(survey))
+    if wrote:
+        facts = store.table(FACT_TABLE)
+        categories = facts.select(F.col("category").alias("category_name")).distinct()
+        indicators = facts.select(F.col("indicator").alias("indicator_name")).distinct()
+        strata = facts.select(
+            F.col("strat_category1").alias("strat_category"), F.col("strat_value1").alias("strat_value")
+        ).distinct()
+    else:
+        facts = survey_plan.fact_table(survey)
+        categories = survey_plan.category_lookup(survey)
+        indicators = survey_plan.indicator_lookup(survey)
+        strata = survey_plan.stratification_lookup(survey)
+    store.write_if_absent(CATEGORY_TABLE, categories)
+    store.write_if_absent(INDICATOR_TABLE, indicators)
+    store.write_if_absent(STRATIFICATION_TABLE, strata)
     return facts
 
 

@@ -236,6 +236,18 @@ def panel(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel checkpointed once, for jobs that read it more than once.
+
+    Summaries, correlation matrices and the model queries read the panel in
+    their main plan and again in scalar subqueries (the number of years, the
+    moments, the split statistics); one state-year-sized checkpoint serves
+    them all instead of rebuilding the joins each time.
+    """
+    workspace.checkpoint_root(spark)
+    return panel(spark, source_dir).checkpoint(eager=True)
+
+
 def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.panel_coverage(
         tables.survey(spark, source_dir),
@@ -246,23 +258,28 @@ def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return study.yearly_means(panel(spark, source_dir))
+    return study.yearly_means(_panel_table(spark, source_dir))
 
 
 def state_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return study.state_means(panel(spark, source_dir))
+    return study.state_means(_panel_table(spark, source_dir))
 
 
 def top_k(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return study.top_states(study.state_means(panel(spark, source_dir)), k)
+    return study.top_states(study.state_means(_panel_table(spark, source_dir)), k)
 
 
 def select_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean.select_numeric(panel(spark, source_dir), exclude=["year"])
 
 
+def _education_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State-year prevalence beside education, over the shared survey sums."""
+    return study.prevalence_vs_education(_shared_sums(spark, source_dir), tables.payloads(spark, source_dir))
+
+
 def near_max_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return study.near_max_rows(prevalence_vs_education(spark, source_dir))
+    return study.near_max_rows(_education_pairs(spark, source_dir))
 
 
 # -- reshaping and cleaning -----------------------------------------------------------
@@ -311,7 +328,7 @@ def filter_abs_threshold(spark: SparkSession, source_dir: str, threshold: float
 
 
 def corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.corr_matrix(panel(spark, source_dir), study.MEASURES)
+    return stats.corr_matrix(_panel_table(spark, source_dir), study.MEASURES)
 
 
 def corr_lower_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -327,7 +344,7 @@ def top_k_corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trend_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.trend_line(prevalence_vs_education(spark, source_dir), "education_rate", "disability_prevalence")
+    return stats.trend_line(_education_pairs(spark, source_dir), "education_rate", "disability_prevalence")
 
 
 def group_mean_ci(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -347,12 +364,16 @@ def ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return modelling.features(panel(spark, source_dir))
 
 
+def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return modelling.features(_panel_table(spark, source_dir))
+
+
 def ml_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modelling.split(ml_features(spark, source_dir)).select("year", "state_name", "is_test")
+    return modelling.split(_model_rows(spark, source_dir)).select("year", "state_name", "is_test")
 
 
 def ml_scale(spark: SparkSession, source_dir: str) -> DataFrame:
-    return modelling.scaled(modelling.split(ml_features(spark, source_dir)))
+    return modelling.scaled(modelling.split(_model_rows(spark, source_dir)))
 
 
 def model_study_fit(spark: SparkSession, source_dir: str) -> modelling.ModelStudy:

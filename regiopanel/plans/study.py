@@ -247,44 +247,47 @@ def panel(survey: DataFrame, income: DataFrame, health: DataFrame, responses: Da
 
 
 def panel_coverage(survey: DataFrame, income: DataFrame, health: DataFrame, responses: DataFrame) -> DataFrame:
-    """Which sources cover each (year, name), and whether it reaches the panel."""
+    """Which sources cover each (year, name), and whether it reaches the panel.
+
+    Keys come from the survey (non-null year and name), the health pairing
+    and the education documents (non-null year). The tagged keys are stacked
+    and grouped once, so NULL names group like any other and no key set is
+    joined to another; only the per-year income flag is joined, on year.
+    """
     sums = shared_sums(survey)
-    by_year = prevalence_by_state_year(sums)
     paired = join_health(sums, health)
     yearly = prevalence_vs_income(sums, income)
     full = panel_from(join_year_level(paired, yearly), prevalence_vs_education(sums, responses))
-    edu = payloads.education_rows(responses)
-
-    def flag(df: DataFrame, year: str, name: str, label: str) -> DataFrame:
-        return (
-            df.where(F.col(year).isNotNull() & F.col(name).isNotNull())
-            .select(F.col(year).cast("int").alias("year"), F.col(name).alias("name"))
-            .distinct()
-            .withColumn(label, F.lit(True))
+    flags = ("in_survey", "in_health", "in_education", "in_panel")
+
+    def tagged(df: DataFrame, year: str, name: str, flag: str, keep_null_names: bool) -> DataFrame:
+        keep = F.col(year).isNotNull() if keep_null_names else F.col(year).isNotNull() & F.col(name).isNotNull()
+        return df.where(keep).select(
+            F.col(year).cast("int").alias("year"),
+            F.col(name).alias("name"),
+            *[F.lit(f == flag).alias(f) for f in flags],
         )
 
-    survey_keys = flag(by_year, "year", "state_name", "in_survey")
-    health_keys = flag(paired, "year", "state_name", "in_health")
-    edu_keys = flag(edu, "year", "state", "in_education")
-    panel_keys = flag(full, "year", "state_name", "in_panel")
-    income_years = yearly.select("year").distinct().withColumn("in_income", F.lit(True))
     keys = (
-        survey_keys.select("year", "name")
-        .union(health_keys.select("year", "name"))
-        .union(edu_keys.select("year", "name"))
-        .distinct()
+        tagged(prevalence_by_state_year(sums), "year", "state_name", "in_survey", False)
+        .unionByName(tagged(paired, "year", "state_name", "in_health", True))
+        .unionByName(tagged(payloads.education_rows(responses), "year", "state", "in_education", True))
+        .unionByName(tagged(full, "year", "state_name", "in_panel", True))
     )
-    out = keys
-    for part in (survey_keys, health_keys, edu_keys, panel_keys):
-        out = out.join(part, ["year", "name"], "left")
-    out = out.join(income_years, "year", "left")
-    return out.select(
-        "year",
-        "name",
-        *[
-            F.coalesce(F.col(c), F.lit(False)).alias(c)
-            for c in ("in_survey", "in_health", "in_education", "in_income", "in_panel")
-        ],
+    covered = keys.groupBy("year", "name").agg(*[F.bool_or(f).alias(f) for f in flags])
+    income_years = yearly.select("year").distinct().withColumn("in_income", F.lit(True))
+    return (
+        covered.where(F.col("in_survey") | F.col("in_health") | F.col("in_education"))
+        .join(income_years, "year", "left")
+        .select(
+            "year",
+            "name",
+            "in_survey",
+            "in_health",
+            "in_education",
+            F.coalesce(F.col("in_income"), F.lit(False)).alias("in_income"),
+            "in_panel",
+        )
     )
 
 

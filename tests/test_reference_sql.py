@@ -47,6 +47,7 @@ PAIRS = [
     ("pearson", "pearson"),
     ("pearson_by_group", "pearson_by_year"),
     ("filter_abs_threshold", "abs_threshold_years"),
+    ("panel_coverage", "coverage"),
 ]
 
 

@@ -93,6 +93,14 @@ def prevalence_vs_income(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.prevalence_vs_income(_sums(spark, source_dir), tables.income(spark, source_dir))
 
 
+def prevalence_by_second_stratum(spark: SparkSession, source_dir: str) -> DataFrame:
+    return study.prevalence_by_second_stratum(tables.survey(spark, source_dir))
+
+
+def weighted_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return study.weighted_prevalence(tables.survey(spark, source_dir))
+
+
 def health_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return health_plan.no_doctor_by_state_year(tables.health(spark, source_dir))
 

@@ -85,6 +85,43 @@ def prevalence_by_state_year(sums: DataFrame) -> DataFrame:
     )
 
 
+def prevalence_by_second_stratum(survey: DataFrame) -> DataFrame:
+    """Prevalence per (year, location, second-stratum category and level).
+
+    The study pools sex, age group, race/ethnicity and veteran status away;
+    this keeps them apart. ``n_values`` counts the estimates behind each mean.
+    """
+    facts = survey_plan.fact_rows(survey)
+    v = F.when(survey_plan.any_disability(), F.col("data_value"))
+    return facts.groupBy(
+        F.col("Year").alias("year"),
+        F.col("LocationAbbr").alias("state"),
+        F.col("LocationDesc").alias("state_name"),
+        F.col("StratificationCategory2").alias("strat_category2"),
+        F.col("Stratification2").alias("strat_value2"),
+    ).agg(F.avg(v).alias("disability_prevalence"), F.count(v).alias("n_values"))
+
+
+def weighted_prevalence(survey: DataFrame) -> DataFrame:
+    """Pooled prevalence per location, unweighted (the study's figure) and weighted.
+
+    The weighted mean weighs each estimate by its ``WeightedNumber`` (rows
+    with a value and a positive weight); it checks how much the study's
+    unweighted pooling moves the figure.
+    """
+    facts = survey_plan.fact_rows(survey)
+    cond = survey_plan.any_disability()
+    v = F.when(cond, F.col("data_value"))
+    w = F.when(cond & F.col("data_value").isNotNull() & (F.col("WeightedNumber") > 0), F.col("WeightedNumber"))
+    return facts.groupBy(
+        F.col("LocationAbbr").alias("state"), F.col("LocationDesc").alias("state_name")
+    ).agg(
+        F.avg(v).alias("disability_prevalence"),
+        F.try_divide(F.sum(w * F.col("data_value")), F.sum(w)).alias("weighted_prevalence"),
+        F.sum(w).alias("total_weight"),
+    )
+
+
 def ranked_prevalence(by_state: DataFrame) -> DataFrame:
     """Locations by pooled prevalence: missing values first, then highest first."""
     order = [

@@ -48,6 +48,8 @@ PAIRS = [
     ("pearson_by_group", "pearson_by_year"),
     ("filter_abs_threshold", "abs_threshold_years"),
     ("panel_coverage", "coverage"),
+    ("prevalence_by_second_stratum", "second_stratum"),
+    ("weighted_prevalence", "weighted_prevalence"),
 ]
 
 

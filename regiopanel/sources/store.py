@@ -25,10 +25,11 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from regiopanel.operators.reshape import quoted
 from regiopanel.sources import workspace
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,25 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def numbered_copies(df: DataFrame, chunk: int = 100_000) -> DataFrame:
+    """``df`` with ``_ordinal``: 1..n among the rows identical to each row.
+
+    Identical rows are interchangeable, so the rows are regenerated from a
+    count per distinct row - the same set of (row, ordinal) pairs on every
+    run, whatever the partitioning. The count is a partial aggregate, and a
+    group of many copies is cut into chunks that a shuffle spreads over
+    tasks, so no task numbers a whole hot group.
+    """
+    cols = [F.col(quoted(c)) for c in df.columns]
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    last_chunk = F.floor((F.col("_n") - 1) / chunk).cast("bigint")
+    chunks = counts.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    spread = chunks.repartition(*cols, F.col("_chunk"))
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * chunk)
+    return spread.select(*cols, F.explode(F.sequence(first, last)).alias("_ordinal"))
+
+
 @dataclass
 class Store:
     spark: SparkSession
@@ -146,10 +166,7 @@ class Store:
         hidden = set() if (key_columns is None or keep_key_columns) else set(key_columns)
         payload_cols = [c for c in docs.columns if c != "_id" and c not in hidden]
         if key_columns is None:
-            ordinal = F.row_number().over(
-                Window.partitionBy(*payload_cols).orderBy(*payload_cols)
-            )
-            keyed = docs.select(*payload_cols).withColumn("_ordinal", ordinal)
+            keyed = numbered_copies(docs.select(*payload_cols))
             key = F.to_json(F.struct(*payload_cols, "_ordinal"))
         else:
             keyed = docs

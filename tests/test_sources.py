@@ -133,3 +133,14 @@ def test_file_urls(spark, scratch_dir):
     out = {r.year: r for r in api.outcomes(got).collect()}
     assert out[2015].ok and "Ohio" in out[2015].body
     assert not out[2016].ok and out[2016].error
+
+
+def test_numbered_copies_are_exact_and_chunked(spark):
+    from regiopanel.sources.store import numbered_copies
+
+    rows = [("hot", 1)] * 25 + [("cold", None)] * 2 + [("one", 3)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    got = sorted((r.k, r.v, r._ordinal) for r in numbered_copies(df, chunk=4).collect())
+    expected = sorted([("hot", 1, i) for i in range(1, 26)] + [("cold", None, 1), ("cold", None, 2), ("one", 3, 1)],
+                      key=repr)
+    assert sorted(got, key=repr) == expected

@@ -18,6 +18,7 @@ def test_conditional_mean_keeps_groups_without_matches(spark):
 
 
 def test_unpivot_mixed_types_keeps_empty_cells(spark):
+    # State columns and values made up for the test.
     df = spark.createDataFrame(
         [(2020, 12.5, 7, "N/A", None)], "Year int, `New York` double, Utah int, Ohio string, `U.S.` double"
     )

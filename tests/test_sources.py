@@ -83,6 +83,7 @@ def _responses(spark, rows):
 
 
 def test_decode_bodies(spark):
+    # A service response made up for the test: empty, null and unparsable values, a short row.
     body = json.dumps(
         [["NAME", "EDU", "state"], ["Ohio", "31.5", "39"], ["Utah", "", "49"], ["Iowa", None, "19"],
          ["Short", "12.0"], ["Café", "x", "01"]]
@@ -126,6 +127,7 @@ def test_fetch_years_keeps_failures_as_rows(spark):
 
 
 def test_file_urls(spark, scratch_dir):
+    # A response file made up for the test.
     path = os.path.join(scratch_dir, "answer-2015.json")
     with open(path, "w") as f:
         f.write('[["NAME","EDU","state"],["Ohio","30.0","39"]]')

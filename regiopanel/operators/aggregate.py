@@ -90,13 +90,27 @@ def near_max(df: DataFrame, column: str, fraction: float) -> DataFrame:
     return df.where(F.col(column) > F.lit(fraction) * top)
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """A 256-bit SHA-2 digest of the whole row, NULL-safe.
+
+    The row is rendered as JSON with its column names, so NULL in one column
+    and a value in another never look alike; equal rows always get equal
+    digests, and distinct rows colliding would take a SHA-256 collision.
+    """
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(quoted(c)) for c in df.columns])), 256))
+
+
 def duplicate_counts(df: DataFrame, key: str) -> DataFrame:
     """Per ``key``: all rows, distinct rows (NULL equal to NULL) and the extra copies.
 
-    The first grouping hashes on every column, so rows of one hot key spread
-    over all reducers; only the second, already tiny, grouping is by ``key``.
+    Rows are compared through their fingerprint, so the shuffle carries a
+    32-byte digest per distinct row and task, not the row itself (long text
+    included). Copies of one row combine map-side, and the grouping hashes on
+    the digest, so neither a hot key nor a hot row lands whole on one reducer.
     """
-    copies = df.groupBy(*[F.col(quoted(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = df.groupBy(F.col(quoted(key)).alias(key), row_fingerprint(df).alias("_row")).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     return copies.groupBy(key).agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).cast("bigint").alias("n_distinct"),

@@ -22,7 +22,6 @@ log = logging.getLogger(__name__)
 
 COLLECTION = "education_data"
 TABLE = "education_data"
-DOCUMENT_COLUMNS = ("_id", "year", "state", "state_code", "percent_bachelors_or_higher")
 
 
 def documents(responses: DataFrame) -> DataFrame:

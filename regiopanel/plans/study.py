@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.functions import clamp, round_half_away
-from regiopanel.operators import aggregate, stats
+from regiopanel.operators import aggregate, clean, stats
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import survey as survey_plan
 from regiopanel.sources import payloads, workspace
@@ -195,8 +195,8 @@ def join_education(survey: DataFrame, responses: DataFrame) -> DataFrame:
 # -- income -----------------------------------------------------------------
 def regional_income(income: DataFrame) -> DataFrame:
     """The income file's regional rows (exact ``Region``) with four columns."""
-    return income.where(F.col("Stratification") == REGION_STRATUM).select(
-        "Year", "Characteristic", "Population_Thousands", "Median_Income"
+    return clean.filter_equals(
+        income, "Stratification", REGION_STRATUM, keep=["Year", "Characteristic", "Population_Thousands", "Median_Income"]
     )
 
 

@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from regiopanel.sources import api, csv as csv_source, payloads
 from regiopanel.sources.store import Store

@@ -1,0 +1,35 @@
+"""Joining a large table to a side that is usually small.
+
+A broadcast hash join never shuffles the large side, so a hot key on it (a
+national total holding a third of the rows) costs nothing extra. It is only
+safe when the broadcast side is known to be small, so the side is first
+counted up to a bound; beyond the bound the join is left to the planner,
+which shuffles both sides (and, with adaptive execution, splits skewed
+partitions).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows (reads at most ``max_rows + 1``)."""
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(
+    large: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """``large.join(small, on, how)``, broadcasting ``small`` when its size check passes."""
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return large.join(side, on, how)

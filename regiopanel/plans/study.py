@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from regiopanel.functions import clamp, round_half_away
 from regiopanel.operators import aggregate, clean, stats
+from regiopanel.operators.join import join_small
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import survey as survey_plan
 from regiopanel.sources import payloads, workspace
@@ -173,8 +174,8 @@ def prevalence_vs_education(sums: DataFrame, responses: DataFrame) -> DataFrame:
 def join_education(survey: DataFrame, responses: DataFrame) -> DataFrame:
     """Each fact row paired with every education row of its state name and year.
 
-    The education side is bounded by (years x states) and is planned as a
-    broadcast hash join when small, so the fact side is never shuffled.
+    The education side is bounded by (years x states); after a size check it
+    is broadcast, so the fact side is never shuffled.
     """
     facts = survey_plan.fact_rows(survey).select(
         F.col("Year").alias("year"),
@@ -187,7 +188,7 @@ def join_education(survey: DataFrame, responses: DataFrame) -> DataFrame:
     edu = payloads.education_rows(responses).select(
         "year", F.col("state").alias("state_name"), F.col("percent_bachelors_or_higher").alias("education_rate")
     )
-    return facts.join(edu, ["year", "state_name"], "inner").select(
+    return join_small(facts, edu, ["year", "state_name"]).select(
         "year", "state", "state_name", "strat_category1", "strat_value1", "data_value", "education_rate"
     )
 
@@ -228,7 +229,10 @@ def prevalence_vs_income(sums: DataFrame, income: DataFrame) -> DataFrame:
 
 
 def join_income(survey: DataFrame, income: DataFrame) -> DataFrame:
-    """Each fact row paired with every regional income row of the same year (many-to-many)."""
+    """Each fact row paired with every regional income row of the same year (many-to-many).
+
+    The regional rows are broadcast after a size check; the fact side is not shuffled.
+    """
     facts = survey_plan.fact_rows(survey).select(
         F.col("Year").alias("year"),
         F.col("LocationDesc").alias("state_name"),
@@ -241,7 +245,7 @@ def join_income(survey: DataFrame, income: DataFrame) -> DataFrame:
         F.col("Characteristic").alias("characteristic"),
         F.col("Median_Income").alias("median_income"),
     )
-    return facts.join(regions, "year", "inner").select(
+    return join_small(facts, regions, "year").select(
         "year", "state_name", "strat_category1", "strat_value1", "data_value", "characteristic", "median_income"
     )
 

@@ -176,11 +176,15 @@ def documents_to_table(spark: SparkSession, source_dir: str, store: Store | None
     return education_plan.load_table(st)
 
 
-def csv_export(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
-    """Write the panel as headed CSV files (replacing an earlier export) and read them back."""
+def csv_export(spark: SparkSession, source_dir: str, path: str | None = None, replace: bool = False) -> DataFrame:
+    """Write the panel as headed CSV files and read them back with the panel's types.
+
+    Without ``path`` the export goes to a new folder under the shared
+    checkpoint folder. ``replace=True`` replaces an earlier export at ``path``.
+    """
     out = path or workspace.new_dir(spark, "panel-csv")
     df = panel(spark, source_dir)
-    csv_source.write_csv(df, out)
+    csv_source.write_csv(df, out, mode="overwrite" if replace else "errorifexists")
     return csv_source.read_csv(spark, out, df.schema)
 
 

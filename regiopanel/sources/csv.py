@@ -55,8 +55,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as headed CSV files (one header line per file), replacing ``path``."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``df`` as headed CSV files (one header line per file).
+
+    By default an existing ``path`` is an error; pass ``mode="overwrite"`` to
+    replace an earlier export there.
+    """
     (
         df.write.mode(mode)
         .options(**_COMMON)

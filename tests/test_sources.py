@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 
 from regiopanel.sources import api, csv as csv_source, payloads
 from regiopanel.sources.store import Store
@@ -68,10 +70,13 @@ def test_csv_round_trip_is_exact(spark, scratch_dir):
     df = spark.createDataFrame(rows, schema)
     path = os.path.join(scratch_dir, "csv-round-trip")
     csv_source.write_csv(df, path)
-    csv_source.write_csv(df.limit(2), path)  # a second export replaces the first
+    with pytest.raises(Exception):
+        csv_source.write_csv(df, path)  # an existing export is kept unless replacing is asked for
+    two = df.where("a IS NULL OR a = 1")
+    csv_source.write_csv(two, path, mode="overwrite")
     back = csv_source.read_csv(spark, path, schema)
-    assert sorted(back.collect(), key=repr) == sorted(df.limit(2).collect(), key=repr)
-    csv_source.write_csv(df, path)
+    assert sorted(back.collect(), key=repr) == sorted(two.collect(), key=repr)
+    csv_source.write_csv(df, path, mode="overwrite")
     assert sorted(csv_source.read_csv(spark, path, schema).collect(), key=repr) == sorted(df.collect(), key=repr)
 
 

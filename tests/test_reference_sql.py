@@ -50,6 +50,18 @@ PAIRS = [
     ("panel_coverage", "coverage"),
     ("prevalence_by_second_stratum", "second_stratum"),
     ("weighted_prevalence", "weighted_prevalence"),
+    ("ml_features", "model_rows"),
+    ("documents_scan", "document_dump"),
+    ("documents_to_table", "document_dump"),
+    ("filter_like", "no_doctor_rows"),
+    ("health_ingest_wide", "health_rows"),
+    ("full_refresh", "refresh_counts"),
+    ("csv_export", "panel"),
+    ("corr_matrix", "panel_correlations"),
+    ("corr_lower_triangle", "panel_correlation_pairs"),
+    ("top_k_corr_matrix", "top_state_correlations"),
+    ("zscore_trends", "yearly_zscores"),
+    ("health_column_audit", "health_column_profile"),
 ]
 
 
@@ -64,4 +76,5 @@ def test_job_matches_reference(spark, job, statement, scale):
 
 def test_every_statement_is_used():
     used = {s for _, s in PAIRS}
-    assert set(reference_sql.names()) - used <= {"education_rows"}
+    scenario_only = {"education_rows", "store_after_refresh", "store_after_drops", "survey_rows", "education_current"}
+    assert set(reference_sql.names()) - used <= scenario_only

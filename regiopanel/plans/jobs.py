@@ -93,6 +93,16 @@ def prevalence_vs_income(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.prevalence_vs_income(_sums(spark, source_dir), tables.income(spark, source_dir))
 
 
+def filter_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survey rows that carry a measure, every column unchanged (unreadable text included)."""
+    return clean.filter_not_null(tables.survey(spark, source_dir), "Data_Value")
+
+
+def typed_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fourteen typed, renamed fact columns of the rows with a measure (nothing written)."""
+    return survey_plan.fact_table(tables.survey(spark, source_dir))
+
+
 def prevalence_by_second_stratum(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.prevalence_by_second_stratum(tables.survey(spark, source_dir))
 
@@ -405,6 +415,11 @@ def model_study(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_study_fit(spark, source_dir).summary()
 
 
+def ml_model_selection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three models ranked by holdout R-squared (ties to the model listed first)."""
+    return model_study_fit(spark, source_dir).selection()
+
+
 def ml_linear(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_study_fit(spark, source_dir).coefficients()
 

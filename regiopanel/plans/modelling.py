@@ -150,6 +150,13 @@ class ModelStudy:
             (F.col("model") == best).alias("is_best"),
         )
 
+    def selection(self) -> DataFrame:
+        """The summary ranked by holdout R-squared: ``rank`` 1 is the chosen model."""
+        order = [F.col("r2").desc_nulls_last(), F.col("position")]
+        return ranked(self.summary(), order, "rank").select(
+            F.col("rank").cast("int").alias("rank"), "model", "mse", "r2", "cv_r2_mean", "cv_r2_std", "is_best"
+        ).orderBy("rank")
+
     def best_name(self) -> DataFrame:
         return self.summary().where("is_best").select("model")
 

@@ -130,5 +130,7 @@ def test_models(spark):
         assert not coefs and sum(r.importance for r in imp) == pytest.approx(1.0)
     preds = jobs.ml_predictions(spark, src).collect()
     assert len(preds) == len(test) and len({(r.label_min, r.label_max) for r in preds}) == 1
+    selection = jobs.ml_model_selection(spark, src).collect()
+    assert [r.rank for r in selection] == [1, 2, 3] and selection[0].model == best.model and selection[0].is_best
     cv = {r.model: r for r in jobs.ml_cross_validate(spark, src).collect()}
     assert set(cv) == {"Linear Regression", "Random Forest", "Gradient Boosting"}

@@ -62,6 +62,8 @@ PAIRS = [
     ("top_k_corr_matrix", "top_state_correlations"),
     ("zscore_trends", "yearly_zscores"),
     ("health_column_audit", "health_column_profile"),
+    ("filter_not_null", "rows_with_measure"),
+    ("typed_projection", "fact_table"),
 ]
 
 

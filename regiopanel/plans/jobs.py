@@ -261,10 +261,10 @@ def panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def _panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """The panel checkpointed once, for jobs that read it more than once.
 
-    Summaries, correlation matrices and the model queries read the panel in
-    their main plan and again in scalar subqueries (the number of years, the
-    moments, the split statistics); one state-year-sized checkpoint serves
-    them all instead of rebuilding the joins each time.
+    The yearly summaries and the model queries read the panel in their main
+    plan and again in scalar subqueries (the number of years, the moments,
+    the split statistics); one state-year-sized checkpoint serves them all
+    instead of rebuilding the joins each time.
     """
     workspace.checkpoint_root(spark)
     return panel(spark, source_dir).checkpoint(eager=True)
@@ -284,11 +284,11 @@ def yearly_means(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def state_means(spark: SparkSession, source_dir: str) -> DataFrame:
-    return study.state_means(_panel_table(spark, source_dir))
+    return study.state_means(panel(spark, source_dir))
 
 
 def top_k(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    return study.top_states(study.state_means(_panel_table(spark, source_dir)), k)
+    return study.top_states(study.state_means(panel(spark, source_dir)), k)
 
 
 def select_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,7 +350,7 @@ def filter_abs_threshold(spark: SparkSession, source_dir: str, threshold: float
 
 
 def corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stats.corr_matrix(_panel_table(spark, source_dir), study.MEASURES)
+    return stats.corr_matrix(panel(spark, source_dir), study.MEASURES)
 
 
 def corr_lower_triangle(spark: SparkSession, source_dir: str) -> DataFrame:

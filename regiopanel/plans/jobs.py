@@ -78,18 +78,22 @@ def distinct_pairs(spark: SparkSession, source_dir: str, store: Store | None = N
 
 # -- prevalence ----------------------------------------------------------------
 def prevalence_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disability prevalence per (location code, name), every year pooled; NULL where no estimate of the stratum exists."""
     return study.prevalence_by_state(_sums(spark, source_dir))
 
 
 def prevalence_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Disability prevalence per (year, location code, name); rows without a year form their own groups."""
     return study.prevalence_by_state_year(_sums(spark, source_dir))
 
 
 def prevalence_vs_education(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state-year, prevalence (rounded to two places) beside each distinct education rate of that state and year."""
     return study.prevalence_vs_education(_sums(spark, source_dir), tables.payloads(spark, source_dir))
 
 
 def prevalence_vs_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per survey year with regional income rows: prevalence over all locations beside the mean regional median income."""
     return study.prevalence_vs_income(_sums(spark, source_dir), tables.income(spark, source_dir))
 
 
@@ -104,14 +108,17 @@ def typed_projection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prevalence_by_second_stratum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prevalence per year, location and second-stratum level (sex, age, race/ethnicity, veteran status)."""
     return study.prevalence_by_second_stratum(tables.survey(spark, source_dir))
 
 
 def weighted_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled prevalence per location, unweighted and weighted by the estimates' weighted counts."""
     return study.weighted_prevalence(tables.survey(spark, source_dir))
 
 
 def health_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean share of adults without a personal doctor per (year, state code) from the wide health file."""
     return health_plan.no_doctor_by_state_year(tables.health(spark, source_dir))
 
 
@@ -126,6 +133,7 @@ def preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
 
 
 def map_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pooled prevalence per location code with its position on a colour scale clamped to 40-50."""
     return study.map_values(study.prevalence_by_state(_sums(spark, source_dir)))
 
 
@@ -143,22 +151,27 @@ def full_refresh(spark: SparkSession, source_dir: str, store: Store | None = Non
 
 
 def survey_ingest(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Load the survey's fact rows and the three lookups into the store (each unless present); returns the fact rows."""
     return ingest_plan.survey_ingest(_store(spark, store), tables.survey(spark, source_dir))
 
 
 def income_ingest(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Load the income file unchanged as ``income_data`` (unless present); returns its rows."""
     return ingest_plan.income_ingest(_store(spark, store), tables.income(spark, source_dir))
 
 
 def income_ingest_clean(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Load the income file with cleaned column names as ``income_data`` (unless present)."""
     return ingest_plan.income_ingest(_store(spark, store), tables.income(spark, source_dir), clean_names=True)
 
 
 def health_ingest_wide(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Load the wide health file unchanged as ``health_data`` (unless present)."""
     return ingest_plan.health_ingest(_store(spark, store), tables.health(spark, source_dir))
 
 
 def health_ingest_long(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Load the health file unpivoted to (year, metric, demographic, state, value) as ``health_data``."""
     return ingest_plan.health_ingest(_store(spark, store), tables.health(spark, source_dir), long=True)
 
 
@@ -200,47 +213,58 @@ def csv_export(spark: SparkSession, source_dir: str, path: str | None = None, re
 
 # -- data quality ------------------------------------------------------------------
 def education_fetch_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per requested year 2015-2022: attempts, successes, the response used and how many rows it gave."""
     return education_plan.fetch_audit(tables.payloads(spark, source_dir))
 
 
 def json_rows_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every successful education response decoded to (request, year, state, code, percent) rows."""
     return education_plan.decoded_responses(tables.payloads(spark, source_dir))
 
 
 def health_column_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile each state column of the wide health file: type, empty and unreadable cells, known code."""
     return health_plan.column_audit(tables.health(spark, source_dir), tables.survey(spark, source_dir))
 
 
 def survey_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact repeated rows of the survey extract per location code."""
     return survey_plan.duplicate_rows(tables.survey(spark, source_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of prevalence estimates per location code."""
     return survey_plan.value_quantiles(tables.survey(spark, source_dir))
 
 
 def state_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location codes spelled with several names, and names carried by several codes."""
     return survey_plan.name_conflicts(tables.survey(spark, source_dir))
 
 
 def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The survey's measure and count text beside their numeric readings (NULL when unreadable)."""
     return survey_plan.coerce_measures(tables.survey(spark, source_dir))
 
 
 # -- joins and the panel ------------------------------------------------------------
 def join_education(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each survey fact row beside every education row of its state name and year."""
     return study.join_education(tables.survey(spark, source_dir), tables.payloads(spark, source_dir))
 
 
 def join_income(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each survey fact row beside every regional income row of its year."""
     return study.join_income(tables.survey(spark, source_dir), tables.income(spark, source_dir))
 
 
 def join_health(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each state-year's no-doctor share beside its prevalence, matched on location code."""
     return study.join_health(_sums(spark, source_dir), tables.health(spark, source_dir))
 
 
 def join_year_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The health pairing with the year-level prevalence and income attached."""
     sums = _shared_sums(spark, source_dir)
     return study.join_year_level(
         study.join_health(sums, tables.health(spark, source_dir)),
@@ -271,6 +295,7 @@ def _panel_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which sources cover each (year, name) and whether it reaches the panel."""
     return study.panel_coverage(
         tables.survey(spark, source_dir),
         tables.income(spark, source_dir),
@@ -280,18 +305,22 @@ def panel_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def yearly_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, the means of the four panel measures (only when the panel spans two or more years)."""
     return study.yearly_means(_panel_table(spark, source_dir))
 
 
 def state_means(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per state, the means of the four panel measures over its years."""
     return study.state_means(panel(spark, source_dir))
 
 
 def top_k(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` states with the highest mean panel prevalence, with their positions."""
     return study.top_states(study.state_means(panel(spark, source_dir)), k)
 
 
 def select_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The panel's numeric measure columns, without the year key."""
     return clean.select_numeric(panel(spark, source_dir), exclude=["year"])
 
 
@@ -301,36 +330,44 @@ def _education_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def near_max_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State-years whose rounded prevalence is within 2% of the highest."""
     return study.near_max_rows(_education_pairs(spark, source_dir))
 
 
 # -- reshaping and cleaning -----------------------------------------------------------
 def normalize_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide health file with trimmed, lower-cased, underscored column names."""
     return clean.normalize_columns(tables.health(spark, source_dir))
 
 
 def filter_like(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide health rows of the no-personal-doctor metrics, without the race/ethnicity breakdown."""
     return health_plan.no_doctor_rows(tables.health(spark, source_dir))
 
 
 def filter_stratum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The regional rows of the income file, four columns."""
     return study.regional_income(tables.income(spark, source_dir))
 
 
 def stringify_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The income file with every column as text."""
     return clean.stringify_columns(tables.income(spark, source_dir))
 
 
 def unpivot_wide(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state column of the wide health file as (state, value) rows; empty cells kept."""
     return health_plan.long_cells(tables.health(spark, source_dir))
 
 
 def melt_drop_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The no-doctor health cells holding a number as (year, state code, demographic, percentage)."""
     return health_plan.no_doctor_cells(tables.health(spark, source_dir))
 
 
 # -- statistics ---------------------------------------------------------------------
 def pearson(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prevalence correlated with education, no-doctor share and income, each over its own table."""
     return study.correlations(
         _shared_sums(spark, source_dir),
         tables.income(spark, source_dir),
@@ -340,6 +377,7 @@ def pearson(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pearson_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per year, the correlation of no-doctor share with prevalence over the state pairs."""
     return stats.pearson_by_group(join_health(spark, source_dir), "year", "pct_no_doctor", "disability_prevalence")
 
 
@@ -350,10 +388,12 @@ def filter_abs_threshold(spark: SparkSession, source_dir: str, threshold: float
 
 
 def corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairwise-complete correlation matrix of the four panel measures, long form."""
     return stats.corr_matrix(panel(spark, source_dir), study.MEASURES)
 
 
 def corr_lower_triangle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each pair of panel measures once, without the diagonal."""
     return stats.lower_triangle(corr_matrix(spark, source_dir), study.MEASURES)
 
 
@@ -366,14 +406,17 @@ def top_k_corr_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trend_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Least-squares line of rounded prevalence on education rate with a 95% band."""
     return stats.trend_line(_education_pairs(spark, source_dir), "education_rate", "disability_prevalence")
 
 
 def group_mean_ci(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mean and 95% interval of the no-doctor share and of prevalence across states."""
     return stats.mean_interval(join_health(spark, source_dir), "year", ["pct_no_doctor", "disability_prevalence"])
 
 
 def zscore_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The yearly feature means standardised across years; prevalence left raw."""
     return study.zscore_trends(yearly_means(spark, source_dir))
 
 
@@ -383,6 +426,7 @@ _MODEL_LOCK = threading.Lock()
 
 
 def ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The complete panel rows with the three features and the label."""
     return modelling.features(panel(spark, source_dir))
 
 
@@ -391,10 +435,12 @@ def _model_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ml_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The seeded 80/20 holdout flag of each modelling row."""
     return modelling.split(_model_rows(spark, source_dir)).select("year", "state_name", "is_test")
 
 
 def ml_scale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The modelling rows with features scaled by training-row statistics."""
     return modelling.scaled(modelling.split(_model_rows(spark, source_dir)))
 
 
@@ -412,6 +458,7 @@ def model_study_fit(spark: SparkSession, source_dir: str) -> modelling.ModelStud
 
 
 def model_study(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three models' holdout and cross-validated scores, with the best one marked."""
     return model_study_fit(spark, source_dir).summary()
 
 
@@ -421,34 +468,42 @@ def ml_model_selection(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ml_linear(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Intercept and coefficients of the least-squares fit on the scaled features."""
     return model_study_fit(spark, source_dir).coefficients()
 
 
 def ml_random_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout predictions of the 100-tree random forest."""
     return model_study_fit(spark, source_dir).predictions("Random Forest")
 
 
 def ml_gradient_boosting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout predictions of the 100-stage gradient boosting."""
     return model_study_fit(spark, source_dir).predictions("Gradient Boosting")
 
 
 def ml_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout labels beside the best model's predictions, with the label range."""
     return model_study_fit(spark, source_dir).best_predictions()
 
 
 def ml_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Holdout mean squared error and R-squared of each model."""
     return model_study_fit(spark, source_dir).metrics().select("model", "mse", "r2")
 
 
 def ml_cross_validate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five-fold cross-validated R-squared (mean and spread) of each model."""
     return model_study_fit(spark, source_dir).cross_validation().select("model", "cv_r2_mean", "cv_r2_std")
 
 
 def ml_feature_importance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The features ranked by impurity importance when a tree ensemble is best."""
     return model_study_fit(spark, source_dir).best_importances()
 
 
 def ml_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The linear coefficients ranked by signed value when the linear model is best."""
     return model_study_fit(spark, source_dir).best_coefficients()
 
 

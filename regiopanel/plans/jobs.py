@@ -445,15 +445,16 @@ def ml_scale(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def model_study_fit(spark: SparkSession, source_dir: str) -> modelling.ModelStudy:
-    """Fit (once per session and source folder) the three models with their CV folds.
+    """The modelling table of a source folder, prepared once per session.
 
-    The panel is built once, scaled, checkpointed to the shared folder and
-    reused by all 18 fits and by every later model query of the session.
+    The panel is built once, scaled and checkpointed to the shared folder;
+    models are fitted on it when a query first needs them and kept for every
+    later model query of the session.
     """
     key = (spark.sparkContext.applicationId, source_dir)
     with _MODEL_LOCK:
         if key not in _MODEL_CACHE:
-            _MODEL_CACHE[key] = modelling.ModelStudy.fit(ml_scale(spark, source_dir))
+            _MODEL_CACHE[key] = modelling.ModelStudy.prepare(ml_scale(spark, source_dir))
         return _MODEL_CACHE[key]
 
 

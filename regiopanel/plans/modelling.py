@@ -16,6 +16,7 @@ lost executor must not lose it.
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -60,11 +61,21 @@ def scaled(split_rows: DataFrame) -> DataFrame:
 
 @dataclass
 class ModelStudy:
-    """Fitted models and their scores for one modelling table."""
+    """The modelling table and the models fitted on it, fitted on demand.
+
+    The table holds one row per state-year, so it stays small whatever the
+    survey's size; it is checkpointed once and cut into as few partitions as
+    its size needs, because each boosting stage runs several Spark jobs and,
+    on small inputs, task count is what costs. Models are fitted the first
+    time a result needs them - one model, the three holdout models, or all
+    eighteen with the folds - and the fits of one request run concurrently.
+    """
 
     table: DataFrame                      # scaled rows with ``fold`` on training rows
+    parallelism: int = 18
     holdout: dict[str, Model] = field(default_factory=dict)
     folds: dict[tuple[str, int], Model] = field(default_factory=dict)
+    lock: threading.Lock = field(default_factory=threading.Lock)
 
     @property
     def train(self) -> DataFrame:
@@ -75,15 +86,8 @@ class ModelStudy:
         return self.table.where(F.col("is_test"))
 
     @classmethod
-    def fit(cls, scaled_rows: DataFrame, parallelism: int = 18, rows_per_partition: int = 50_000) -> "ModelStudy":
-        """Fit the three models on the training rows and on each of the five folds.
-
-        The modelling table holds one row per state-year, so it stays small
-        whatever the survey's size; it is checkpointed once and cut into as
-        few partitions as its size needs, because each boosting stage runs
-        several Spark jobs and, on small inputs, task count is what costs.
-        All 18 fits run concurrently.
-        """
+    def prepare(cls, scaled_rows: DataFrame, parallelism: int = 18, rows_per_partition: int = 50_000) -> "ModelStudy":
+        """Assign folds to the training rows and checkpoint the modelling table."""
         train = models.assign_folds(
             scaled_rows.where(~F.col("is_test")), KEYS, FOLDS, SEED, tie_breakers=("label", *Z_FEATURES)
         )
@@ -92,25 +96,46 @@ class ModelStudy:
         table = models.assemble(train.unionByName(test), Z_FEATURES).checkpoint(eager=True)
         n_rows = table.count()
         table = table.coalesce(max(1, -(-n_rows // rows_per_partition)))
-        study = cls(table)
-        tr = study.train
-        jobs = {}
-        for spec in MODEL_SPECS:
-            jobs[(spec.name, -1)] = (spec.build(), tr)
-            for k in range(FOLDS):
-                jobs[(spec.name, k)] = (spec.build(), tr.where(F.col("fold") != k))
-        fitted = models.fit_all(jobs, parallelism)
-        study.holdout = {name: m for (name, k), m in fitted.items() if k == -1}
-        study.folds = {key: m for key, m in fitted.items() if key[1] >= 0}
+        return cls(table, parallelism)
+
+    @classmethod
+    def fit(cls, scaled_rows: DataFrame, parallelism: int = 18) -> "ModelStudy":
+        """Prepare the table and fit all eighteen models at once."""
+        study = cls.prepare(scaled_rows, parallelism)
+        study.ensure(names=[s.name for s in MODEL_SPECS], with_folds=True)
         return study
 
+    def ensure(self, names, with_folds: bool = False) -> None:
+        """Fit the named models on the training rows (and on each fold) unless already fitted."""
+        specs = {s.name: s for s in MODEL_SPECS}
+        with self.lock:
+            tr = self.train
+            jobs = {}
+            for name in names:
+                if name not in self.holdout:
+                    jobs[(name, -1)] = (specs[name].build(), tr)
+                if with_folds:
+                    for k in range(FOLDS):
+                        if (name, k) not in self.folds:
+                            jobs[(name, k)] = (specs[name].build(), tr.where(F.col("fold") != k))
+            if not jobs:
+                return
+            fitted = models.fit_all(jobs, self.parallelism)
+            self.holdout.update({name: m for (name, k), m in fitted.items() if k == -1})
+            self.folds.update({key: m for key, m in fitted.items() if key[1] >= 0})
+
+    def _all(self, with_folds: bool = False) -> None:
+        self.ensure([s.name for s in MODEL_SPECS], with_folds)
+
     # -- predictions and scores -------------------------------------------
     def predictions(self, name: str) -> DataFrame:
         """Holdout rows with the model's ``prediction``."""
+        self.ensure([name])
         return self.holdout[name].transform(self.test).select(*KEYS, "label", "prediction")
 
     def metrics(self) -> DataFrame:
         """``model, mse, r2`` on the holdout, in model order."""
+        self._all()
         parts = [
             models.regression_metrics(self.predictions(s.name)).select(
                 F.lit(s.name).alias("model"), F.lit(s.position).alias("position"), "mse", "r2"
@@ -121,6 +146,7 @@ class ModelStudy:
 
     def cross_validation(self) -> DataFrame:
         """``model, cv_r2_mean, cv_r2_std`` over the five folds (population deviation)."""
+        self._all(with_folds=True)
         parts = []
         for s in MODEL_SPECS:
             for k in range(FOLDS):
@@ -138,6 +164,7 @@ class ModelStudy:
 
     def summary(self) -> DataFrame:
         """One row per model with holdout and CV scores, and ``is_best``."""
+        self._all(with_folds=True)
         joined = self.metrics().join(self.cross_validation(), ["model", "position"], "inner")
         best = joined.orderBy(F.col("r2").desc_nulls_last(), F.col("position")).select("model").limit(1).scalar()
         return joined.select(
@@ -158,7 +185,10 @@ class ModelStudy:
         ).orderBy("rank")
 
     def best_name(self) -> DataFrame:
-        return self.summary().where("is_best").select("model")
+        """The chosen model: highest holdout R-squared, ties to the model listed first."""
+        scores = self.metrics()
+        best = scores.orderBy(F.col("r2").desc_nulls_last(), F.col("position")).select("model").limit(1).scalar()
+        return scores.where(F.col("model") == best).select("model")
 
     def best_predictions(self) -> DataFrame:
         """Holdout rows with the best model's prediction and the holdout label range."""
@@ -178,6 +208,7 @@ class ModelStudy:
 
     def coefficients(self) -> DataFrame:
         """``term, coefficient`` of the linear fit: intercept, then one per feature."""
+        self.ensure(["Linear Regression"])
         lin = self.holdout["Linear Regression"]
         rows = [("intercept", float(lin.intercept))] + [
             (f, float(c)) for f, c in zip(FEATURES, lin.coefficients.toArray())
@@ -186,6 +217,7 @@ class ModelStudy:
 
     def importances(self) -> DataFrame:
         """``model, feature, importance`` of each tree ensemble (normalised to sum 1)."""
+        self.ensure(list(TREE_MODELS))
         rows = []
         for name in TREE_MODELS:
             vec = self.holdout[name].featureImportances.toArray()

@@ -117,6 +117,11 @@ def weighted_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
     return study.weighted_prevalence(tables.survey(spark, source_dir))
 
 
+def indicator_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per location and indicator, the least-squares slope of the yearly any-disability estimate."""
+    return study.indicator_trends(tables.survey(spark, source_dir))
+
+
 def health_by_state_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean share of adults without a personal doctor per (year, state code) from the wide health file."""
     return health_plan.no_doctor_by_state_year(tables.health(spark, source_dir))

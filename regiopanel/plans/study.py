@@ -123,6 +123,30 @@ def weighted_prevalence(survey: DataFrame) -> DataFrame:
     )
 
 
+def indicator_trends(survey: DataFrame) -> DataFrame:
+    """Per location and indicator, the yearly trend of the any-disability estimate.
+
+    Each (location, indicator, year) is first reduced to its mean estimate,
+    then a least-squares line through those yearly means gives the slope
+    (change per year). Both steps are partial aggregates; ``slope`` is NULL
+    with fewer than two years.
+    """
+    facts = survey_plan.fact_rows(survey).where(
+        survey_plan.any_disability() & F.col("Year").isNotNull() & F.col("data_value").isNotNull()
+    )
+    keys = [
+        F.col("LocationAbbr").alias("state"),
+        F.col("LocationDesc").alias("state_name"),
+        F.col("Indicator").alias("indicator"),
+    ]
+    yearly = facts.groupBy(*keys, F.col("Year").alias("year")).agg(F.avg("data_value").alias("v"))
+    n = F.count(F.lit(1))
+    slope = F.when((n >= 2) & (F.max("year") > F.min("year")), F.regr_slope("v", "year"))
+    return yearly.groupBy("state", "state_name", "indicator").agg(
+        n.alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"), slope.alias("slope")
+    )
+
+
 def ranked_prevalence(by_state: DataFrame) -> DataFrame:
     """Locations by pooled prevalence: missing values first, then highest first."""
     order = [

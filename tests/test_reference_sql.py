@@ -64,6 +64,7 @@ PAIRS = [
     ("health_column_audit", "health_column_profile"),
     ("filter_not_null", "rows_with_measure"),
     ("typed_projection", "fact_table"),
+    ("indicator_trends", "indicator_trends"),
 ]
 
 

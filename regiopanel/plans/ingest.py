@@ -53,20 +53,23 @@ def _written_or_computed(store: Store, name: str, df: DataFrame) -> DataFrame:
 def survey_ingest(store: Store, survey: DataFrame) -> DataFrame:
     """Write the fact table and its three lookups (each unless present); return the fact rows.
 
-    When the fact table is written now, the lookups are read from it - it
-    holds the same category, indicator and stratum text as the source's fact
-    rows, already filtered and narrower - so the raw extract is scanned once.
+    The fact table is partitioned by year, so year-filtered reads of it skip
+    the other years. When it is written now, the lookups are read from it -
+    it holds the same category, indicator and stratum text as the source's
+    fact rows, already filtered and narrower - so the raw extract is scanned
+    once.
     """
-    wrote = store.write_if_absent(FACT_TABLE, survey_plan.fact_table(survey))
+    fact_rows = survey_plan.fact_table(survey)
+    wrote = store.write_if_absent(FACT_TABLE, fact_rows, partition_by=["year"])
     if wrote:
-        facts = store.table(FACT_TABLE)
+        facts = store.table(FACT_TABLE).select(*fact_rows.columns)
         categories = facts.select(F.col("category").alias("category_name")).distinct()
         indicators = facts.select(F.col("indicator").alias("indicator_name")).distinct()
         strata = facts.select(
             F.col("strat_category1").alias("strat_category"), F.col("strat_value1").alias("strat_value")
         ).distinct()
     else:
-        facts = survey_plan.fact_table(survey)
+        facts = fact_rows
         categories = survey_plan.category_lookup(survey)
         indicators = survey_plan.indicator_lookup(survey)
         strata = survey_plan.stratification_lookup(survey)

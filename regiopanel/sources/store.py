@@ -110,19 +110,22 @@ class Store:
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.table_ref(name))
 
-    def write_if_absent(self, name: str, df: DataFrame) -> bool:
+    def write_if_absent(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> bool:
         """Create table ``name`` from ``df`` unless it exists. Returns whether it wrote.
 
-        The row count is logged from an observation of the write itself, so
-        counting costs no second pass over the data.
+        ``partition_by`` lays the table out in one folder per value (e.g. per
+        year), so readers filtering on it skip the other folders. The row
+        count is logged from an observation of the write itself, so counting
+        costs no second pass over the data.
         """
         if self.has_table(name):
             log.info("table %s exists; kept as it is", name)
             return False
         obs = Observation(f"write_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("ignore").saveAsTable(
-            self.table_ref(name)
-        )
+        writer = df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("ignore")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self.table_ref(name))
         log.info("table %s written: %s rows", name, obs.get.get("n_rows"))
         return True
 

@@ -150,3 +150,13 @@ def test_numbered_copies_are_exact_and_chunked(spark):
     expected = sorted([("hot", 1, i) for i in range(1, 26)] + [("cold", None, 1), ("cold", None, 2), ("one", 3, 1)],
                       key=repr)
     assert sorted(got, key=repr) == expected
+
+
+def test_partitioned_table_prunes_on_read(spark):
+    store = Store.fresh(spark)
+    df = spark.createDataFrame([(2019, "a"), (2020, "b"), (None, "c")], "year int, v string")
+    assert store.write_if_absent("facts", df, partition_by=["year"])
+    back = store.table("facts")
+    assert sorted(back.select("year", "v").collect(), key=repr) == sorted(df.collect(), key=repr)
+    plan = back.where("year = 2019")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2019" in plan

@@ -106,3 +106,19 @@ def test_ranked_queries_do_not_sort_everything(spark):
 def test_jobs_run_on_odd_rows(spark, job):
     df = getattr(jobs, job)(spark, data_dir("odd"))
     assert df.count() >= 0
+
+
+def test_full_refresh_stops_on_a_failing_source(spark):
+    from regiopanel.plans import ingest
+    from regiopanel.sources import tables
+    from regiopanel.sources.store import Store
+
+    src = data_dir("sf0.001")
+    store = Store.fresh(spark)
+    store.write_if_absent("stale_table", spark.createDataFrame([(1,)], "k int"))
+    # An income source that fails while it is written: text that cannot become an integer.
+    broken = spark.createDataFrame([("not a number",)], "Year string").select(F.col("Year").cast("int").alias("Year"))
+    with pytest.raises(Exception):
+        ingest.full_refresh(store, tables.survey(spark, src), broken, tables.health(spark, src), tables.payloads(spark, src))
+    assert not store.has_table("stale_table")
+    assert store.has_table("disability_stats") and not store.has_table("income_data")

@@ -179,9 +179,14 @@ class Store:
         if self.has_collection(name):
             stored = self.spark.table(self.collection_ref(name)).select("_id")
             new_docs = new_docs.join(stored, "_id", "left_anti")
-            new_docs.write.mode("append").format("json").saveAsTable(self.collection_ref(name))
-        elif not new_docs.isEmpty():
-            new_docs.write.mode("append").format("json").saveAsTable(self.collection_ref(name))
+        elif new_docs.isEmpty():
+            log.info("collection %s: empty batch %s, nothing written", name, batch_id)
+            return batch_id
+        obs = Observation(f"append_{name}")
+        new_docs.observe(obs, F.count(F.lit(1)).alias("n_docs")).write.mode("append").format("json").saveAsTable(
+            self.collection_ref(name)
+        )
+        log.info("collection %s: batch %s appended %s documents", name, batch_id, obs.get.get("n_docs"))
         return batch_id
 
     def load_documents(self, name: str, docs: DataFrame) -> None:

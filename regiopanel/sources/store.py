@@ -25,6 +25,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -122,10 +123,16 @@ class Store:
             log.info("table %s exists; kept as it is", name)
             return False
         obs = Observation(f"write_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("ignore")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.table_ref(name))
+        try:
+            writer.saveAsTable(self.table_ref(name))
+        except AnalysisException:
+            if self.has_table(name):  # another writer created it first: keep theirs
+                log.info("table %s appeared meanwhile; kept as it is", name)
+                return False
+            raise
         log.info("table %s written: %s rows", name, obs.get.get("n_rows"))
         return True
 

@@ -29,22 +29,27 @@ _COMMON = {
 _EMPTY_MARK = "\u0000"
 
 
+READ_OPTIONS = {
+    **_COMMON,
+    "emptyValue": _EMPTY_MARK,
+    "multiLine": "true",
+    "enforceSchema": "false",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference pass).
 
     Columns are matched by header name, so file column order does not matter.
     """
-    df = (
-        spark.read.options(**_COMMON)
-        .option("emptyValue", _EMPTY_MARK)
-        .option("multiLine", "true")
-        .option("enforceSchema", "false")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    return restore_empty_strings(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
+
+
+def restore_empty_strings(df: DataFrame) -> DataFrame:
+    """Turn the quoted-empty marker of a CSV read back into empty strings."""
     return df.select(
         *[
             F.when(F.col(quoted(f.name)) == _EMPTY_MARK, F.lit("")).otherwise(F.col(quoted(f.name))).alias(f.name)

@@ -1,6 +1,7 @@
 """Loading survey extracts as they land, exactly once.
 
-Extract files dropped into a landing folder are picked up by a Structured
+Extract files (parquet, or headed CSV read with the batch reader's quoting
+and NULL rules) dropped into a landing folder are picked up by a Structured
 Streaming file source, turned into fact rows with the same rules as the
 batch load (rows without a measure dropped, fourteen typed columns), and
 appended to the fact table by the file sink.
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from regiopanel.plans import survey as survey_plan
+from regiopanel.sources import csv as csv_source
 
 SURVEY_SCHEMA = (
     "Year int, LocationAbbr string, LocationDesc string, DataSource string, Category string, "
@@ -40,12 +42,12 @@ def start(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the load; with ``available_now`` it processes what has landed and stops."""
-    landed = (
-        spark.readStream.format(file_format)
-        .schema(SURVEY_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_batch)
-        .load(landing_dir)
-    )
+    reader = spark.readStream.format(file_format).schema(SURVEY_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
+    if file_format == "csv":
+        reader = reader.options(**csv_source.READ_OPTIONS)
+    landed = reader.load(landing_dir)
+    if file_format == "csv":
+        landed = csv_source.restore_empty_strings(landed)
     writer = (
         survey_plan.fact_table(landed)
         .writeStream.format("parquet")

@@ -59,3 +59,17 @@ def test_education_stream_keeps_the_latest_success(spark):
             education_stream.run_available(spark, landing, store, ck, max_files_per_batch=1)
     got = sorted(tuple(r) for r in education_stream.current(store).collect())
     assert got == sorted([(2016, "A", "01", 1.0), (2018, "C", "03", None), (2018, "D", None, 4.5)], key=repr)
+
+
+def test_survey_stream_reads_csv_extracts(spark):
+    from regiopanel.sources import csv as csv_source
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, facts, ck = (os.path.join(root, p) for p in ("landing", "facts", "checkpoint"))
+    survey = tables.survey(spark, data_dir("odd"))
+    half = F.abs(F.xxhash64(*survey.columns)) % 2
+    csv_source.write_csv(survey.where(half == 0), os.path.join(landing, "first"))
+    survey_stream.run_available(spark, os.path.join(landing, "*"), facts, ck, file_format="csv")
+    csv_source.write_csv(survey.where(half == 1), os.path.join(landing, "second"))
+    survey_stream.run_available(spark, os.path.join(landing, "*"), facts, ck, file_format="csv")
+    assert _multiset(survey_stream.read_facts(spark, facts)) == _multiset(survey_plan.fact_table(survey))

@@ -122,3 +122,17 @@ def test_full_refresh_stops_on_a_failing_source(spark):
         ingest.full_refresh(store, tables.survey(spark, src), broken, tables.health(spark, src), tables.payloads(spark, src))
     assert not store.has_table("stale_table")
     assert store.has_table("disability_stats") and not store.has_table("income_data")
+
+
+def test_fact_projection_keeps_rows_with_unreadable_text(spark):
+    from regiopanel.plans import survey as survey_plan
+    from regiopanel.streaming.survey_stream import SURVEY_SCHEMA
+
+    # A survey row made up for the test: unreadable measure, thousands separator, fractional weight.
+    row = {f.split()[0]: None for f in SURVEY_SCHEMA.split(", ")}
+    row.update(Year=2020, LocationAbbr="AA", LocationDesc="Alpha", Data_Value="NSD", Number="1,234",
+               WeightedNumber=12.7, StratificationCategory1="Disability Status", Stratification1="Any Disability")
+    df = spark.createDataFrame([tuple(row.values())], SURVEY_SCHEMA)
+    got = survey_plan.fact_table(df).collect()
+    assert len(got) == 1
+    assert (got[0].data_value, got[0].number, got[0].weightednumber) == (None, None, 12)

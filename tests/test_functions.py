@@ -81,3 +81,35 @@ def test_pearson_ignores_nan(spark):
     df = spark.createDataFrame([(1.0, 1.0), (2.0, 2.0), (3.0, 3.5), (float("nan"), 9.0)], "x double, y double")
     r = df.agg(pearson(F.col("x"), F.col("y")).alias("r")).first().r
     assert r == pytest.approx(0.9933992677987828, abs=1e-9)
+
+
+def _reference_parse(text):
+    import math
+    import re
+
+    if text is None:
+        return None
+    core = text.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", core):
+        return None
+    value = float(core)
+    return value if math.isfinite(value) else None
+
+
+def test_parse_decimal_matches_a_reference_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=400, database=None, derandomize=True)
+    @given(st.text(alphabet="0123456789+-.eE ,\tNa", max_size=8))
+    def collect(t):
+        texts.append(t)
+
+    collect()
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: r.v for r in df.select("i", parse_decimal(F.col("t")).alias("v")).collect()}
+    for i, t in enumerate(texts):
+        expected = _reference_parse(t)
+        assert got[i] == expected or (expected is not None and got[i] == pytest.approx(expected, rel=1e-15)), t

@@ -74,6 +74,7 @@ class Store:
     spark: SparkSession
     name: str
     location: str | None = None
+    owned: bool = False  # created by ``fresh`` in this run, so ``close`` may drop it
 
     @property
     def tables_db(self) -> str:
@@ -89,7 +90,14 @@ class Store:
         """A new, empty store under the shared checkpoint folder."""
         token = uuid.uuid4().hex[:12]
         location = workspace.new_dir(spark, f"store-{token}")
-        return cls(spark, f"{prefix}_{token}", location).open()
+        return cls(spark, f"{prefix}_{token}", location, owned=True).open()
+
+    def close(self) -> None:
+        """Drop both namespaces with their tables - only for a store made by ``fresh``."""
+        if not self.owned:
+            raise ValueError("only a store created by Store.fresh can be dropped by close()")
+        for db in (self.tables_db, self.docs_db):
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{db}` CASCADE")
 
     def open(self) -> "Store":
         """Create the two namespaces if they do not exist yet."""

@@ -160,3 +160,13 @@ def test_partitioned_table_prunes_on_read(spark):
     assert sorted(back.select("year", "v").collect(), key=repr) == sorted(df.collect(), key=repr)
     plan = back.where("year = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "2019" in plan
+
+
+def test_close_drops_only_fresh_stores(spark):
+    store = Store.fresh(spark)
+    store.write_if_absent("t", spark.createDataFrame([(1,)], "k int"))
+    store.close()
+    assert not spark.catalog.databaseExists(store.tables_db)
+    kept = Store(spark, store.name)
+    with pytest.raises(ValueError):
+        kept.close()

@@ -11,8 +11,9 @@ Every prevalence result here rolls up from one aggregate of the survey,
 location name). That aggregate is the only pass over the large table; each
 map task combines its rows before the shuffle, and everything after it
 (pooled means, yearly means, the pairings with education, income and health)
-works on a few hundred rows. Within one job Spark reuses the same exchange
-for every branch that starts from it.
+works on a few hundred rows. Jobs with several branches over it checkpoint
+it once (``shared_sums``), because Catalyst pushes each branch's own filters
+below the aggregate and the branches would otherwise each scan the survey.
 
 Names are compared as exact text throughout: no trimming, case folding or
 Unicode normalisation, so a name spelled with a trailing space or upper-cased

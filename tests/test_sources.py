@@ -170,3 +170,17 @@ def test_close_drops_only_fresh_stores(spark):
     kept = Store(spark, store.name)
     with pytest.raises(ValueError):
         kept.close()
+
+
+def test_command_line_runs_a_job(spark, scratch_dir, capsys):
+    from regiopanel.__main__ import available_jobs, main
+
+    assert "panel" in available_jobs() and "model_study" in available_jobs()
+    out = os.path.join(scratch_dir, "cli-prevalence")
+    src = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert main(["prevalence_by_state", src, out], spark=spark) == 0
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(Exception):
+        main(["prevalence_by_state", src, out], spark=spark)  # never replaces an earlier output
+    assert main(["--list"], spark=spark) == 0
+    assert "panel:" in capsys.readouterr().out

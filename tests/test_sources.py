@@ -184,3 +184,15 @@ def test_command_line_runs_a_job(spark, scratch_dir, capsys):
         main(["prevalence_by_state", src, out], spark=spark)  # never replaces an earlier output
     assert main(["--list"], spark=spark) == 0
     assert "panel:" in capsys.readouterr().out
+
+
+def test_sql_binds_values_literally(spark):
+    from regiopanel.sources.sql import run_sql
+
+    # Names made up for the test, one holding a quote.
+    df = spark.createDataFrame([("O'Brien", 1.0), ("Other", 2.0)], "name string, v double")
+    text = "SELECT name, COUNT(*) AS n, AVG(v) AS m FROM {t} WHERE name = :name GROUP BY name"
+    assert [tuple(r) for r in run_sql(spark, text, {"name": "O'Brien"}, t=df).collect()] == [("O'Brien", 1, 1.0)]
+    assert run_sql(spark, text, {"name": "x' OR '1'='1"}, t=df).count() == 0
+    with pytest.raises(Exception):
+        run_sql(spark, "SELECT no_such_column FROM {t}", t=df).collect()

@@ -51,6 +51,7 @@ def start(
     writer = (
         survey_plan.fact_table(landed)
         .writeStream.format("parquet")
+        .partitionBy("year")
         .outputMode("append")
         .option("path", fact_dir)
         .option("checkpointLocation", checkpoint_dir)
@@ -68,5 +69,9 @@ def run_available(spark: SparkSession, landing_dir: str, fact_dir: str, checkpoi
 
 
 def read_facts(spark: SparkSession, fact_dir: str) -> DataFrame:
-    """The fact table as committed by the stream (through the sink's metadata log)."""
-    return spark.read.schema(survey_plan.FACT_SCHEMA).parquet(fact_dir)
+    """The fact table as committed by the stream (through the sink's metadata log).
+
+    Like the batch fact table it is laid out by year, so year filters prune.
+    """
+    facts = spark.read.schema(survey_plan.FACT_SCHEMA).parquet(fact_dir)
+    return facts.select(*[name.split()[0] for name in survey_plan.FACT_SCHEMA.split(", ")])

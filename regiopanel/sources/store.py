@@ -123,15 +123,21 @@ class Store:
         """Create table ``name`` from ``df`` unless it exists. Returns whether it wrote.
 
         ``partition_by`` lays the table out in one folder per value (e.g. per
-        year), so readers filtering on it skip the other folders. The row
-        count is logged from an observation of the write itself, so counting
-        costs no second pass over the data.
+        year), so readers filtering on it skip the other folders. The rows are
+        first rebalanced on those columns: without it every task would write
+        one small file per value, and with it adaptive execution cuts each
+        value's rows into files of the advisory size and splits a hot value
+        over several tasks. The row count is logged from an observation of
+        the write itself, so counting costs no second pass over the data.
         """
         if self.has_table(name):
             log.info("table %s exists; kept as it is", name)
             return False
         obs = Observation(f"write_{name}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.mode("errorifexists")
+        observed = df.observe(obs, F.count(F.lit(1)).alias("n_rows"))
+        if partition_by:
+            observed = observed.hint("rebalance", *[F.col(quoted(c)) for c in partition_by])
+        writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:

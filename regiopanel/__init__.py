@@ -14,6 +14,10 @@ Layout:
   statistics, models) that take column names as parameters.
 * ``plans``     - the study: the domain's tables, predicates and jobs.
 * ``streaming`` - incremental loads with Structured Streaming.
+
+Every job of ``regiopanel.plans.jobs`` takes ``(spark, source_dir)`` and
+returns a lazy DataFrame; ``python -m regiopanel <job> <source_dir> <output>``
+runs one and writes its result.
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]

@@ -136,3 +136,13 @@ def test_fact_projection_keeps_rows_with_unreadable_text(spark):
     got = survey_plan.fact_table(df).collect()
     assert len(got) == 1
     assert (got[0].data_value, got[0].number, got[0].weightednumber) == (None, None, 12)
+
+
+def test_preview_is_repeatable_and_whole_rows(spark):
+    src = data_dir("sf0.01")
+    first = jobs.preview(spark, src)
+    assert first.columns == jobs.tables.survey(spark, src).columns
+    rows = first.collect()
+    assert len(rows) == 5 and rows == jobs.preview(spark, src).collect()
+    source = {tuple(r) for r in jobs.tables.survey(spark, src).collect()}
+    assert all(tuple(r) in source for r in rows)

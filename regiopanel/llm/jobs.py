@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import byte_bpe, exact_dedup, toxicity, url_filter
+from regiopanel.llm import ann, byte_bpe, exact_dedup, sharding, toxicity, url_filter
 from regiopanel.sources import tables
 
 URL_RULES = """
@@ -52,3 +52,18 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                          model.score(toxicity.word_features(F.col("text"))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def balanced_shards(spark: SparkSession, source_dir: str, shards: int = 40) -> DataFrame:
+    """Every document's shard, with equal texts together and the shards' bytes nearly equal."""
+    text = F.coalesce("text", F.lit(""))
+    docs = tables.load(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"), F.md5(text).alias("group"))
+    return sharding.shard_by_bytes(docs, shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The nearest other vectors of every fiftieth embedding."""
+    vectors = ann.usable(tables.load(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    return ann.search(ann.build_index(vectors, k), vectors.filter("id % 50 = 0"), k)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import ann, byte_bpe, exact_dedup, sharding, toxicity, url_filter
+from regiopanel.llm import ann, byte_bpe, exact_dedup, packing, sharding, toxicity, url_filter, warc
 from regiopanel.sources import tables
 
 URL_RULES = """
@@ -67,3 +67,16 @@ def nearest_vectors(spark: SparkSession, source_dir: str, k: int = 5) -> DataFra
     """The nearest other vectors of every fiftieth embedding."""
     vectors = ann.usable(tables.load(spark, source_dir, "embeddings"), "vec_id", "embedding")
     return ann.search(ann.build_index(vectors, k), vectors.filter("id % 50 = 0"), k)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page written to WARC archives and read back: its digest and whether it revisits another page."""
+    index = warc.write_archives(tables.load(spark, source_dir, "pages"), warc.new_folder(spark))
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str, capacity: int = 8192) -> DataFrame:
+    """Every document's place in sequences of ``capacity`` bytes that never repeat a source or a text."""
+    docs = tables.load(spark, source_dir, "documents").select(
+        "doc_id", "source", F.octet_length("text").alias("length"), F.md5(exact_dedup.normalised(F.col("text"))).alias("cluster"))
+    return packing.pack(docs, capacity)

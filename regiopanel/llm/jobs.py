@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import ann, byte_bpe, exact_dedup, packing, sharding, toxicity, url_filter, warc
+from regiopanel.llm import ann, byte_bpe, exact_dedup, near_dedup, packing, sharding, toxicity, url_filter, warc
 from regiopanel.sources import tables
 
 URL_RULES = """
@@ -80,3 +80,8 @@ def packed_sequences(spark: SparkSession, source_dir: str, capacity: int = 8192)
     docs = tables.load(spark, source_dir, "documents").select(
         "doc_id", "source", F.octet_length("text").alias("length"), F.md5(exact_dedup.normalised(F.col("text"))).alias("cluster"))
     return packing.pack(docs, capacity)
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's number of word shingles and the component of near copies it belongs to."""
+    return near_dedup.similar_documents(tables.load(spark, source_dir, "documents"))

@@ -2,8 +2,9 @@
 
 Hashes give all shingles one global order, which is cut into fragments. Two
 similar sets differ in few shingles, so some fragment is the same in both: equal
-fragments give the candidate pairs, without frequency tables. The overlap of a
-candidate pair is then counted for each fragment on its own and summed.
+fragments give the candidate pairs. Fragments made of shingles common in the
+corpus come last and are hardly ever needed. The overlap of a candidate pair is
+then counted for each fragment on its own and summed.
 
 Candidates of a large group of near copies grow in proportion to the group:
 first each document is only compared with the first document of each fragment it
@@ -26,21 +27,32 @@ from regiopanel.llm.shingles import blocks, mix, shingle_sets
 #: Similarity of linked documents, as a fraction: 80 / 100.
 LEAST, OF = 80, 100
 PARTS = 4
+#: A shingle is common if it occurs in so many documents, counting each stretch of the input where it has a few.
+COMMON, COMMON_NEARBY = 24, 4
+COUNTED_AT_ONCE = 1 << 22
+COMMON_BITS = 26
+
 
 
 def _runs(ids: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1]))) if len(ids) else np.empty(0, np.intp)
 
 
-def fragment_keys(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def fragment_keys(shingles: np.ndarray, sizes: np.ndarray, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Keys such that linked sets share at least one: (position of the set, key).
 
     A set of n shingles differs from any linked one in at most n / 4 shingles, and each changes one
     fragment. So a set with more than n / 4 fragments keeps one unchanged, and by a common order of
-    fragments, those with most shingles first, it is among the first n / 4 + 1. The number of
+    fragments, those with most uncommon shingles first, it is among the first n / 4 + 1. The number of
     fragments depends on the size up to a factor of two; sets near the upper end also use the next
     number. Where a set has too few fragments, its first shingles serve for pairs of such sets.
+    ``common`` is a bitmap over the leading bits of shingles; what it holds affects speed, not results.
     """
+    if common is None:
+        rare = np.ones(len(shingles), np.int64)
+    else:
+        at = shingles >> np.uint64(64 - COMMON_BITS)
+        rare = 1 - (common[at >> np.uint64(6)] >> (at & np.uint64(63)) & np.uint64(1)).astype(np.int64)
     level = np.frexp(np.maximum(sizes, 1).astype(np.float64))[1]  # 2 ** (level - 1) <= n < 2 ** level
     owners, keys = [], []
     for up in (0, 1):
@@ -48,12 +60,13 @@ def fragment_keys(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
         if not len(used):
             continue
         taken = np.isin(np.arange(len(sizes)), used)
-        h, owner = shingles[np.repeat(taken, sizes)], np.repeat(used, sizes[used])
+        within = np.repeat(taken, sizes)
+        h, light, owner = shingles[within], rare[within], np.repeat(used, sizes[used])
         grid = (level + up).astype(np.uint64)
         count = np.ceil(0.3 * 2.0 ** (level + up)).astype(np.uint64) + np.uint64(1)
         fragment = ((h >> np.uint64(32)) * count[owner]) >> np.uint64(32)
         start = np.flatnonzero(np.concatenate(([True], (owner[1:] != owner[:-1]) | (fragment[1:] != fragment[:-1]))))
-        of, held = owner[start], np.diff(start, append=len(h))
+        of, held = owner[start], np.add.reduceat(light, start)
         sign = mix(np.add.reduceat(mix(h + grid[owner]), start) + grid[of])
         order = np.lexsort((sign, -held, of))
         of, sign = of[order], sign[order]
@@ -68,6 +81,8 @@ def fragment_keys(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
         single = few[owner]
         if single.any():
             o, x = owner[single], h[single]
+            order = np.lexsort((x, -light[single], o))
+            o, x = o[order], x[order]
             begin = _runs(o)
             rank = np.arange(len(o)) - np.repeat(begin, np.diff(begin, append=len(o)))
             keep = rank <= sizes[o] // 4
@@ -83,18 +98,52 @@ def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.ndar
             yield nodes[first:first + len(texts)], *shingle_sets(texts)
 
 
+def _frequent(held: list[np.ndarray]) -> pd.DataFrame:
+    """Shingles in several of the sets just read, as rows without a node."""
+    found = np.sort(np.concatenate(held)) if held else np.empty(0, np.uint64)
+    start = _runs(found)
+    times = np.diff(start, append=len(found))
+    often = times >= COMMON_NEARBY
+    return pd.DataFrame({"node": pd.array([pd.NA] * int(often.sum()), "Int64"), "n_shingles": times[often],
+                         "digest": found[start[often]].view(np.int64)})
+
+
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The size and a digest of each set, and the frequent shingles with their number of documents."""
+    held, size = [], 0
     for nodes, shingles, sizes in _sets(batches):
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64)))
         ends = np.cumsum(sizes)
         digest = mix(sums[ends] - sums[ends - sizes] + sizes.astype(np.uint64))
-        yield pd.DataFrame({"node": nodes, "n_shingles": sizes, "digest": digest.view(np.int64)})
+        yield pd.DataFrame({"node": pd.array(nodes, "Int64"), "n_shingles": sizes, "digest": digest.view(np.int64)})
+        held.append(shingles)
+        size += len(shingles)
+        if size >= COUNTED_AT_ONCE:
+            yield _frequent(held)
+            held, size = [], 0
+    yield _frequent(held)
 
 
-def _keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for nodes, shingles, sizes in _sets(batches):
-        owner, key = fragment_keys(shingles, sizes)
-        yield pd.DataFrame({"key": key.view(np.int64), "node": nodes[owner]})
+def _common_bitmap(frequent: DataFrame) -> np.ndarray:
+    """Bitmap of the common shingles' leading bits, of fixed size (8 MB)."""
+    common = frequent.groupBy("digest").agg(F.sum("n_shingles").alias("times")).filter(F.col("times") >= COMMON)
+    bit = F.call_function("shiftrightunsigned", F.col("digest"), F.lit(64 - COMMON_BITS))
+    words = common.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int"))).alias("bits")).toPandas()
+    bitmap = np.zeros(1 << (COMMON_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return bitmap.view(np.uint64)
+
+
+def _entries(texts: DataFrame, common: np.ndarray) -> DataFrame:
+    """``key`` and ``node`` for every key of every set."""
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for nodes, shingles, sizes in _sets(batches):
+            owner, key = fragment_keys(shingles, sizes, common)
+            yield pd.DataFrame({"key": key.view(np.int64), "node": nodes[owner]})
+
+    return texts.mapInPandas(keys, "key long, node long")
 
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,12 +205,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("node"), F.col(text_col).alias("text"))
     texts = rows.select("node", "text")
-    known = texts.mapInPandas(_digests, "node long, n_shingles long, digest long")
-    known = known.checkpoint()
+    counted = texts.mapInPandas(_digests, "node long, n_shingles long, digest long").checkpoint()
+    known, frequent = counted.filter("node IS NOT NULL"), counted.filter("node IS NULL")
 
     # Documents with equal sets are one from here on.
     same = known.filter("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")).checkpoint()
-    entries = _only(texts, same, 0).mapInPandas(_keys, "key long, node long")
+    entries = _entries(_only(texts, same, 0), _common_bitmap(frequent))
     first, following = (F.expr(f"{f} OVER (PARTITION BY key ORDER BY node)") for f in ("first(node)", "lead(node)"))
     shared = entries.select("key", "node", first.alias("hub"), following.alias("next")).filter(
         "hub <> node OR next <> node").select("key", "node", "hub").distinct().checkpoint()

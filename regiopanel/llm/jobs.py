@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import ann, byte_bpe, exact_dedup, near_dedup, packing, sharding, toxicity, url_filter, warc
+from regiopanel.llm import ann, byte_bpe, exact_dedup, near_dedup, packing, sharding, span_dedup, toxicity, url_filter, warc
 from regiopanel.sources import tables
 
 URL_RULES = """
@@ -85,3 +85,11 @@ def packed_sequences(spark: SparkSession, source_dir: str, capacity: int = 8192)
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's number of word shingles and the component of near copies it belongs to."""
     return near_dedup.similar_documents(tables.load(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What remains of every document without the 400-byte strings that occur elsewhere."""
+    cut = span_dedup.remove_repeats(tables.load(spark, source_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s.b - s.a)
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -157,17 +157,21 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": np.split(shingles.view(np.int64), start[1:]) if len(start) else []})
 
 
-def _only(docs: DataFrame, nodes: DataFrame, seed: int) -> DataFrame:
-    """The rows of ``docs`` with a ``node`` in ``nodes``, and rarely others, picked without a shuffle of texts."""
+def only_nodes(docs: DataFrame, nodes: DataFrame, seed: int, keep_all: bool = False) -> DataFrame:
+    """The rows of ``docs`` with a ``node`` in ``nodes``, and rarely others, picked without a shuffle of texts.
+
+    With ``keep_all`` every row stays and a column ``touched`` says whether it was picked.
+    """
     bits = bloom.bits_for(nodes.count(), 12, 1 << 28)
     hits = nodes.select(F.explode(bloom.positions(F.col("node"), bits, 3, seed)).alias("pos"))
-    return docs.filter(bloom.contains(bloom.build(docs.sparkSession, hits, bits), F.col("node"), bits, 3, seed))
+    picked = bloom.contains(bloom.build(docs.sparkSession, hits, bits), F.col("node"), bits, 3, seed)
+    return docs.withColumn("touched", picked) if keep_all else docs.filter(picked)
 
 
 def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) similar enough: overlaps counted by fragment and summed for each pair."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    parts = (_only(docs, nodes, 1).mapInPandas(_parts, "node long, size int, part int, shingles array<bigint>")
+    parts = (only_nodes(docs, nodes, 1).mapInPandas(_parts, "node long, size int, part int, shingles array<bigint>")
              .dropDuplicates(["node", "part"]))
     left = parts.select(F.col("node").alias("a"), F.col("size").alias("size_a"), "part", F.col("shingles").alias("left"))
     right = parts.select(F.col("node").alias("b"), F.col("size").alias("size_b"), "part", F.col("shingles").alias("right"))
@@ -210,7 +214,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     # Documents with equal sets are one from here on.
     same = known.filter("n_shingles > 0").groupBy("digest").agg(F.min("node").alias("node")).checkpoint()
-    entries = _entries(_only(texts, same, 0), _common_bitmap(frequent))
+    entries = _entries(only_nodes(texts, same, 0), _common_bitmap(frequent))
     first, following = (F.expr(f"{f} OVER (PARTITION BY key ORDER BY node)") for f in ("first(node)", "lead(node)"))
     shared = entries.select("key", "node", first.alias("hub"), following.alias("next")).filter(
         "hub <> node OR next <> node").select("key", "node", "hub").distinct().checkpoint()

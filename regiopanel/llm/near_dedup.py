@@ -207,7 +207,28 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     empty texts have no shingles and link with nothing, not even each other: their component is their
     own id. Rows that repeat an id are judged by their own texts. Null ids are never a component's id.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("node"), F.col(text_col).alias("text"))
+    return _judge(_nodes(docs, id_col, text_col)).select(F.col("id").alias(id_col), "n_shingles", "component_id")
+
+
+def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose id is that of their component, columns as they were: one document of each group.
+
+    Rows without an id go if their component has one, and stay otherwise.
+    """
+    rows = _nodes(docs, id_col, text_col)
+    gone = _judge(rows).filter(~F.col("id").eqNullSafe(F.col("component_id"))).select("node").distinct().checkpoint()
+    marked = only_nodes(rows.select("node", "row"), gone, 4, keep_all=True)
+    kept = marked.filter("NOT touched").unionByName(marked.filter("touched").join(gone, "node", "left_anti"))
+    return kept.select(*(F.col(f"row.c{i}").alias(c) for i, c in enumerate(docs.columns)))
+
+
+def _nodes(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    row = F.struct(*(F.col(c).alias(f"c{i}") for i, c in enumerate(docs.columns)))
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("node"), F.col(text_col).alias("text"), row.alias("row"))
+
+
+def _judge(rows: DataFrame) -> DataFrame:
+    """``node``, ``id``, ``n_shingles`` and ``component_id`` of each row."""
     texts = rows.select("node", "text")
     counted = texts.mapInPandas(_digests, "node long, n_shingles long, digest long").checkpoint()
     known, frequent = counted.filter("node IS NOT NULL"), counted.filter("node IS NULL")
@@ -239,4 +260,4 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     named = rows.select("id", "node").join(placed, "node").checkpoint()
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     return named.join(smallest, "component").select(
-        F.col("id").alias(id_col), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+        "node", "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))

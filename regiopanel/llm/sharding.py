@@ -93,17 +93,20 @@ def shard_by_bytes(rows: DataFrame, shards: int, order_col: str = "doc_id", chun
 
     ``rows`` has a string ``group`` (rows of one group share a shard) and a ``size`` in bytes, both not
     null. Shards are as even as the largest group allows. Slots follow ``order_col`` within chunks of
-    about ``chunk_rows`` rows; rows that repeat take slots of their own. An empty table gives no rows.
+    about ``chunk_rows`` rows; rows that repeat take slots of their own. Columns named
+    ``shard`` or ``slot`` are replaced. An empty table gives no rows.
     """
+    others = [c for c in rows.columns if c not in ("shard", "slot")]
+    rows = rows.select("group", "size", F.col(order_col).alias("order"), F.struct(*others).alias("row"))
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"))
     placed = rows.join(assign_groups(groups, shards), "group")
     chunks = -(-max(rows.count(), 1) // chunk_rows)
-    spread = F.pmod(F.xxhash64(order_col, "size"), F.lit(chunks))
+    spread = F.pmod(F.xxhash64("order", "size"), F.lit(chunks))
     # Written once: the numbering below must see the same chunks as the counts.
     placed = placed.withColumn("chunk", spread).checkpoint()
     counts = placed.groupBy("shard", "chunk").count()
     before = F.expr("sum(count) OVER (PARTITION BY shard ORDER BY chunk ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)")
     starts = counts.select("shard", "chunk", F.coalesce(before, F.lit(0)).alias("start"))
-    number = F.expr(f"row_number() OVER (PARTITION BY shard, chunk ORDER BY `{order_col}`)")
+    number = F.expr("row_number() OVER (PARTITION BY shard, chunk ORDER BY order)")
     return (placed.withColumn("number", number).join(starts, ["shard", "chunk"])
-            .withColumn("slot", F.col("start") + F.col("number") - 1).drop("chunk", "number", "start"))
+            .select("row.*", "shard", (F.col("start") + F.col("number") - 1).alias("slot")))

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.llm import suffix_array
@@ -188,3 +188,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return whole.unionByName(shorter).select(
         F.col("id").alias(id_col), F.octet_length("text").cast("bigint").alias("n_bytes"), "done.spans", "done.kept",
         *(F.col(f"carried.c{i}").alias(c) for i, c in enumerate(carry)))
+
+
+def remaining_text(kept: Column) -> Column:
+    """Bytes left by a cut as text, without characters that the cut has split."""
+    return F.regexp_replace(F.make_valid_utf8(kept.cast("string")), "\ufffd", "")

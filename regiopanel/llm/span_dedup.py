@@ -3,9 +3,9 @@
 Equal strings must meet in one suffix array. Each string of the given length is
 filed under its smallest hashed gram, which equal strings share, so neighbouring
 strings mostly form one stretch of text under one gram. Stretches whose gram
-occurs once, inside them too, are unique. The others are dealt to shards by gram, equal stretches
-at most twice, and each shard's suffix array and common prefixes show which
-strings occur again.
+occurs once, inside them too, are unique. The others are dealt to shards by
+gram, equal stretches as one that is known to have copies, and each shard's
+suffix array and common prefixes show which other strings occur again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from regiopanel.llm.near_dedup import only_nodes
 from regiopanel.llm.shingles import blocks, mix
 
 GRAM = 32
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 2 << 20
 SEPARATOR = b"\xff"  # no byte of UTF-8 text
 
 _BASE = 0x9E3779B97F4A7C15
@@ -82,8 +82,11 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text, begin - (ends - sizes)[text], count, value[first].view(np.int64), digest.view(np.int64), inside
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> list[list[tuple[int, int]]]:
-    """Per piece, the runs (from, to) of starts whose ``length`` bytes start anywhere else in the pieces too."""
+def repeated_starts(pieces: list[bytes], length: int, copied: list[bool] | None = None) -> list[list[tuple[int, int]]]:
+    """Per piece, the runs (from, to) of starts whose ``length`` bytes start anywhere else in the pieces too.
+
+    Pieces marked in ``copied`` stand for several equal ones, so all their strings do.
+    """
     text = SEPARATOR.join(pieces) + SEPARATOR
     order = suffix_array.build(text)
     common, before = suffix_array.permuted_common_prefixes(text, order)
@@ -92,7 +95,9 @@ def repeated_starts(pieces: list[bytes], length: int) -> list[list[tuple[int, in
     again[long] = 1
     again[before[long]] = 1
     out, at = [], 0
-    for piece in pieces:
+    for i, piece in enumerate(pieces):
+        if copied is not None and copied[i]:
+            again[at:at + len(piece)] = 1
         flags = np.diff(again[at:at + max(len(piece) - length + 1, 0)], prepend=0, append=0)
         out.append(list(zip(np.flatnonzero(flags == 1).tolist(), np.flatnonzero(flags == -1).tolist())))
         at += len(piece) + 1
@@ -123,35 +128,36 @@ def _repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
                                     "gram": gram, "digest": digest, "inside": inside.astype(bool)})
 
     found = texts.mapInPandas(file, "node long, start long, count long, gram long, digest long, inside boolean").checkpoint()
-    # Copies are counted here and sent on once, so a hot group costs no more than a pair.
+    # Copies are counted here and sent on once, so a hot group costs no more than one text.
     distinct = found.groupBy("gram", "digest").agg(F.count("*").alias("times"), F.max("inside").alias("inside"),
                                                      F.min(F.struct("node", "start", "count")).alias("at"))
     again = distinct.groupBy("gram").agg(F.sum("times").alias("all"), F.max("inside").alias("inside")).filter(
         (F.col("all") > 1) | F.col("inside")).select("gram")
     wanted = distinct.join(again, "gram").select(
-        "gram", "digest", (F.col("times") > 1).alias("twice"), "at.*").checkpoint()
-    size = wanted.agg(F.sum((F.col("count") + length) * (1 + F.col("twice").cast("int")))).first()[0] or 0
+        "gram", "digest", (F.col("times") > 1).alias("copied"), "at.*").checkpoint()
+    size = wanted.agg(F.sum(F.col("count") + length)).first()[0] or 0
     shards = max(1, -(-size // SHARD_BYTES))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, places in zip(batch["text"], batch["places"]):
                 data = text.encode("utf-8")
-                yield pd.DataFrame([(p["gram"], p["digest"], p["twice"], data[p["start"]:p["start"] + p["count"] + length - 1])
-                                    for p in places], columns=["gram", "digest", "twice", "piece"])
+                yield pd.DataFrame([(p["gram"], p["digest"], p["copied"], data[p["start"]:p["start"] + p["count"] + length - 1])
+                                    for p in places], columns=["gram", "digest", "copied", "piece"])
 
-    places = wanted.groupBy("node").agg(F.collect_list(F.struct("gram", "digest", "twice", "start", "count")).alias("places"))
+    places = wanted.groupBy("node").agg(F.collect_list(F.struct("gram", "digest", "copied", "start", "count")).alias("places"))
     pieces = (only_nodes(texts, places, 2).join(places, "node").select("text", "places")
-              .mapInPandas(fetch, "gram long, digest long, twice boolean, piece binary"))
+              .mapInPandas(fetch, "gram long, digest long, copied boolean, piece binary"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["gram", "digest"], kind="stable")
-        copies = np.repeat(np.arange(len(group)), 1 + group["twice"].to_numpy(np.int64))
-        runs = dict(zip(copies.tolist(), repeated_starts([group["piece"].iat[i] for i in copies], length)))
-        rows = [(group["gram"].iat[i], group["digest"].iat[i], a, b) for i, found in runs.items() for a, b in found]
+        runs = repeated_starts(group["piece"].tolist(), length, group["copied"].tolist())
+        rows = [(gram, digest, a, b) for gram, digest, found in zip(group["gram"], group["digest"], runs) for a, b in found]
         return pd.DataFrame(rows, columns=["gram", "digest", "from", "to"])
 
-    repeated = pieces.groupBy(F.pmod(F.xxhash64("gram"), F.lit(shards))).applyInPandas(
+    # A stated number of partitions keeps small but costly shards from being merged into a few tasks.
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards))).repartition(shards, "shard")
+    repeated = dealt.groupBy("shard").applyInPandas(
         compare, "gram long, digest long, from long, to long").distinct()
     return found.join(repeated, ["gram", "digest"]).groupBy("node").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + length - 1).alias("b"))).alias("spans"))

@@ -74,8 +74,11 @@ def _by_doubling(names: np.ndarray) -> np.ndarray:
         step *= 2
 
 
-def common_prefix(text: bytes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of the suffixes at ``a`` and ``b``, up to the end of the text."""
+def common_prefix(text: bytes, a: np.ndarray, b: np.ndarray, enough: np.ndarray | None = None) -> np.ndarray:
+    """Length of the common prefix of the suffixes at ``a`` and ``b``, up to the end of the text.
+
+    With ``enough``, comparing stops once that many bytes are known to be equal.
+    """
     n = len(text)
     words = np.ndarray(n + 1, "<u8", text + bytes(16), strides=(1,))
     length = np.zeros(len(a), np.int64)
@@ -90,6 +93,8 @@ def common_prefix(text: bytes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         length[active[~same]] += (np.frexp((lowest & (~lowest + np.uint64(1))).astype(np.float64))[1] - 1) // 8
         active = active[same]
         length[active] += 8
+        if enough is not None:
+            active = active[length[active] < enough[active]]
     return np.minimum(length, n - np.maximum(a, b))
 
 
@@ -112,7 +117,7 @@ def build(text: bytes) -> np.ndarray:
         a, b = ordered[:-1].astype(np.int64), ordered[1:].astype(np.int64)
         equal = marked[a] == marked[b]
         equal[0] = False  # the end of the string
-        equal[equal] = common_prefix(text, a[equal], b[equal]) > marked[a[equal]]
+        equal[equal] = common_prefix(text, a[equal], b[equal], marked[a[equal]] + 1) > marked[a[equal]]
         names = np.empty(n + 1, np.int64)
         names[ordered] = np.cumsum(np.concatenate(([0], ~equal)))
         leftmost = ordered if not equal.any() else leftmost[_by_doubling(names[leftmost])]

@@ -13,6 +13,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: Values closer together than this share of their size differ by rounding noise only.
+NOISE = 1e-10
+
+
+def spread_out(x: Column) -> Column:
+    """Aggregate: ``max > min`` by more than rounding noise."""
+    return F.max(x) - F.min(x) > F.lit(NOISE) * F.greatest(F.abs(F.max(x)), F.abs(F.min(x)))
+
+
 def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
@@ -31,7 +40,7 @@ def pearson_parts(x: Column, y: Column, places: int | None = None) -> dict[str,
     gx = F.round(xs, places) if places is not None else xs
     gy = F.round(ys, places) if places is not None else ys
     n = F.count(xs)
-    ok = (n >= 2) & (F.max(gx) > F.min(gx)) & (F.max(gy) > F.min(gy))
+    ok = (n >= 2) & spread_out(gx) & spread_out(gy)
     r = F.try_divide(F.covar_pop(xs, ys), F.sqrt(F.var_pop(xs) * F.var_pop(ys)))
     return {"n": n, "ok": ok, "r": F.when(ok, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))}
 
@@ -45,4 +54,4 @@ def varies(x: Column, places: int | None = None) -> Column:
     """Aggregate: at least two non-null values and ``max > min`` (optionally after rounding)."""
     x = _nan_to_null(x.cast("double"))
     g = F.round(x, places) if places is not None else x
-    return (F.count(x) >= 2) & (F.max(g) > F.min(g))
+    return (F.count(x) >= 2) & spread_out(g)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.functions import pearson_parts
+from regiopanel.functions.stats import spread_out
 
 Z_95 = 1.959963984540054  # two-sided 95% quantile of the standard normal
 
@@ -150,7 +151,7 @@ def zscores(df: DataFrame, columns: Sequence[str], prefix: str = "z_", stats_fro
     """Standardise ``columns``: ``(x - mean) / sd`` with the population deviation.
 
     Moments come from ``stats_from`` (default: ``df`` itself), over each
-    column's non-null values. A column with ``max = min`` there gives 0 for
+    column's non-null values. A column that only varies by rounding noise there gives 0 for
     every non-null value, whatever rounding noise its deviation carries.
     """
     source = stats_from if stats_from is not None else df
@@ -160,7 +161,7 @@ def zscores(df: DataFrame, columns: Sequence[str], prefix: str = "z_", stats_fro
                 F.struct(
                     F.avg(c).alias("m"),
                     F.stddev_pop(c).alias("s"),
-                    (F.max(c) > F.min(c)).alias("varies"),
+                    spread_out(F.col(c)).alias("varies"),
                 ).alias(c)
                 for c in columns
             ]

@@ -98,6 +98,10 @@ def column_audit(health: DataFrame, survey: DataFrame) -> DataFrame:
         F.count_if(F.col("cell").isNotNull() & ~is_decimal_text(F.col("cell"))).cast("bigint").alias("n_unreadable"),
     )
     codes = survey.select(F.col("LocationAbbr").alias("code")).distinct().withColumn("in_survey", F.lit(True))
+    # An empty file still has its columns.
+    listed = spark.range(1).select(F.inline(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.lit(isinstance(types[c], StringType)).alias("is_text")) for c in values))))
+    profile = listed.join(profile, ["column_name", "is_text"], "left").fillna(0, ["n_null", "n_unreadable"])
     return (
         profile.withColumn("code", F.regexp_replace("column_name", CODE_PREFIX, ""))
         .join(codes, "code", "left")

@@ -9,6 +9,7 @@ other's tables.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,9 @@ from regiopanel.sources.sql import run_sql
 from regiopanel.sources.store import Store
 
 
+log = logging.getLogger(__name__)
+
+
 def _store(spark: SparkSession, store: Store | None) -> Store:
     return store if store is not None else Store.fresh(spark)
 
@@ -112,6 +116,11 @@ def prevalence_by_second_stratum(spark: SparkSession, source_dir: str) -> DataFr
     return study.prevalence_by_second_stratum(tables.survey(spark, source_dir))
 
 
+def disability_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Any-disability minus no-disability mean per year, location, indicator and response."""
+    return study.disability_gap(tables.survey(spark, source_dir))
+
+
 def weighted_prevalence(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pooled prevalence per location, unweighted and weighted by the estimates' weighted counts."""
     return study.weighted_prevalence(tables.survey(spark, source_dir))
@@ -134,7 +143,9 @@ def sort_desc(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the survey extract, all columns; only ``n`` rows leave the scan."""
-    return tables.survey(spark, source_dir).limit(n)
+    survey = tables.survey(spark, source_dir)
+    place = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return survey.where(place[1] < n).orderBy(*place).limit(n)
 
 
 def map_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -426,7 +437,7 @@ def zscore_trends(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- models -------------------------------------------------------------------------
-_MODEL_CACHE: dict[tuple[str, str], modelling.ModelStudy] = {}
+_MODEL_CACHE: dict[tuple, modelling.ModelStudy] = {}
 _MODEL_LOCK = threading.Lock()
 
 
@@ -453,10 +464,11 @@ def model_study_fit(spark: SparkSession, source_dir: str) -> modelling.ModelStud
     """The modelling table of a source folder, prepared once per session.
 
     The panel is built once, scaled and checkpointed to the shared folder;
-    models are fitted on it when a query first needs them and kept for every
-    later model query of the session.
+    models are fitted on it when a query first needs them and kept for later
+    model queries of the session, until a source file changes.
     """
-    key = (spark.sparkContext.applicationId, source_dir)
+    names = (tables.SURVEY, tables.INCOME, tables.HEALTH, tables.PAYLOADS)
+    key = (spark.sparkContext.applicationId, source_dir, tables.version(spark, source_dir, names))
     with _MODEL_LOCK:
         if key not in _MODEL_CACHE:
             _MODEL_CACHE[key] = modelling.ModelStudy.prepare(ml_scale(spark, source_dir))
@@ -464,8 +476,13 @@ def model_study_fit(spark: SparkSession, source_dir: str) -> modelling.ModelStud
 
 
 def model_study(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The three models' holdout and cross-validated scores, with the best one marked."""
-    return model_study_fit(spark, source_dir).summary()
+    """The three models' holdout and cross-validated scores, with the best one marked; logs its feature ranking."""
+    fitted = model_study_fit(spark, source_dir)
+    summary = fitted.summary()
+    for ranking in (fitted.best_importances(), fitted.best_coefficients()):
+        for position, feature, weight in ranking.orderBy("position").collect():
+            log.info("best model, feature %s: %s (%.4f)", position, feature, weight)
+    return summary
 
 
 def ml_model_selection(spark: SparkSession, source_dir: str) -> DataFrame:

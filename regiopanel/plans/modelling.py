@@ -59,6 +59,9 @@ def scaled(split_rows: DataFrame) -> DataFrame:
     return z.select(*KEYS, "is_test", "label", *Z_FEATURES)
 
 
+PARTITIONS = 2
+
+
 @dataclass
 class ModelStudy:
     """The modelling table and the models fitted on it, fitted on demand.
@@ -86,17 +89,16 @@ class ModelStudy:
         return self.table.where(F.col("is_test"))
 
     @classmethod
-    def prepare(cls, scaled_rows: DataFrame, parallelism: int = 18, rows_per_partition: int = 50_000) -> "ModelStudy":
+    def prepare(cls, scaled_rows: DataFrame, parallelism: int = 18) -> "ModelStudy":
         """Assign folds to the training rows and checkpoint the modelling table."""
         train = models.assign_folds(
             scaled_rows.where(~F.col("is_test")), KEYS, FOLDS, SEED, tie_breakers=("label", *Z_FEATURES)
         )
         test = scaled_rows.where(F.col("is_test")).withColumn("fold", F.lit(None).cast("int"))
         workspace.checkpoint_root(scaled_rows.sparkSession)
-        table = models.assemble(train.unionByName(test), Z_FEATURES).checkpoint(eager=True)
-        n_rows = table.count()
-        table = table.coalesce(max(1, -(-n_rows // rows_per_partition)))
-        return cls(table, parallelism)
+        # Forests draw their samples by partition, so the layout depends on the keys alone.
+        rows = models.assemble(train.unionByName(test), Z_FEATURES).repartition(PARTITIONS, *KEYS).sortWithinPartitions(*KEYS)
+        return cls(rows.checkpoint(eager=True), parallelism)
 
     @classmethod
     def fit(cls, scaled_rows: DataFrame, parallelism: int = 18) -> "ModelStudy":

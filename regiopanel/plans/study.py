@@ -22,12 +22,11 @@ is its own location.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.functions import clamp, round_half_away
 from regiopanel.operators import aggregate, clean, stats
-from regiopanel.operators.join import join_small
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import survey as survey_plan
 from regiopanel.sources import payloads, workspace
@@ -196,11 +195,28 @@ def prevalence_vs_education(sums: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+def disability_gap(survey: DataFrame) -> DataFrame:
+    """Per year, location, indicator and response, how far the two disability groups' means lie apart.
+
+    Groups with an estimate for only one side are left out; a difference below 1e-9 is 0.
+    """
+    def mean_of(stratum: str) -> Column:
+        side = (F.col("StratificationCategory1") == survey_plan.STATUS_CATEGORY) & (F.col("Stratification1") == stratum)
+        return F.avg(F.when(side, F.col("data_value")))
+
+    means = survey_plan.fact_rows(survey).groupBy(
+        F.col("Year").alias("year"), F.col("LocationAbbr").alias("state"), F.col("LocationDesc").alias("state_name"),
+        F.col("Indicator").alias("indicator"), F.col("Response").alias("response"),
+    ).agg(mean_of(survey_plan.ANY_DISABILITY).alias("any_disability"), mean_of("No Disability").alias("no_disability"))
+    gap = F.col("any_disability") - F.col("no_disability")
+    return means.where(gap.isNotNull()).withColumn("gap", F.when(F.abs(gap) < 1e-9, 0.0).otherwise(gap))
+
+
 def join_education(survey: DataFrame, responses: DataFrame) -> DataFrame:
     """Each fact row paired with every education row of its state name and year.
 
-    The education side is bounded by (years x states); after a size check it
-    is broadcast, so the fact side is never shuffled.
+    The education side is bounded by (years x states), so the planner, which
+    knows its size in bytes, broadcasts it and leaves the fact side in place.
     """
     facts = survey_plan.fact_rows(survey).select(
         F.col("Year").alias("year"),
@@ -213,7 +229,7 @@ def join_education(survey: DataFrame, responses: DataFrame) -> DataFrame:
     edu = payloads.education_rows(responses).select(
         "year", F.col("state").alias("state_name"), F.col("percent_bachelors_or_higher").alias("education_rate")
     )
-    return join_small(facts, edu, ["year", "state_name"]).select(
+    return facts.join(edu, ["year", "state_name"]).select(
         "year", "state", "state_name", "strat_category1", "strat_value1", "data_value", "education_rate"
     )
 
@@ -270,7 +286,7 @@ def join_income(survey: DataFrame, income: DataFrame) -> DataFrame:
         F.col("Characteristic").alias("characteristic"),
         F.col("Median_Income").alias("median_income"),
     )
-    return join_small(facts, regions, "year").select(
+    return facts.join(regions, "year").select(
         "year", "state_name", "strat_category1", "strat_value1", "data_value", "characteristic", "median_income"
     )
 

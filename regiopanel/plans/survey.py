@@ -56,7 +56,7 @@ def any_disability(
 
 
 def fact_rows(survey: DataFrame) -> DataFrame:
-    """Survey rows with a measure, plus ``data_value`` (double, NULL when unreadable)."""
+    """Survey rows with a measure; its number (NULL when unreadable) takes the place of the text."""
     return clean.filter_not_null(survey, "Data_Value").withColumn(
         "data_value", parse_decimal(F.col("Data_Value"))
     )

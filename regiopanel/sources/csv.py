@@ -4,7 +4,8 @@ Both sides use standard double-quote quoting (a quote inside a field is
 doubled), NULL as an empty unquoted field and an empty string as ``""``.
 Leading and trailing spaces are kept on both sides: Spark's CSV writer trims
 them by default, which would silently change text such as ``"Region "``.
-``multiLine`` lets quoted fields hold line breaks.
+A large file is read by many tasks unless quoted fields may hold line breaks
+(``multi_line``).
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ _EMPTY_MARK = "\u0000"
 READ_OPTIONS = {
     **_COMMON,
     "emptyValue": _EMPTY_MARK,
-    "multiLine": "true",
     "enforceSchema": "false",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -40,12 +40,19 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = False) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference pass).
 
-    Columns are matched by header name, so file column order does not matter.
+    Columns are matched by header name, so their order in the files does not matter,
+    as long as all files of a folder have the same. ``multi_line`` allows line breaks in
+    quoted fields; each file is then read by one task.
     """
-    return restore_empty_strings(spark.read.options(**READ_OPTIONS).schema(schema).csv(path))
+    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
+    header = reader.csv(path).columns
+    in_file = StructType([wanted[c] for c in header]) if sorted(header) == sorted(wanted.names) else wanted
+    found = restore_empty_strings(reader.schema(in_file).csv(path))
+    return found.select(*(F.col(quoted(c)) for c in wanted.names))
 
 
 def restore_empty_strings(df: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,16 @@ from regiopanel.sources import workspace
 
 log = logging.getLogger(__name__)
 
+LEFTOVERS = "LOCATION_ALREADY_EXISTS"
+
+
+def _observed(observation: Observation, name: str):
+    """A count observed by a finished write; None where the planner left the empty input out."""
+    try:
+        return observation.get.get(name)
+    except Py4JJavaError:
+        return None
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 TABLE = "table"
 COLLECTION = "collection"
@@ -141,15 +152,26 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         try:
-            writer.saveAsTable(self.table_ref(name))
+            self._save(writer, self.tables_db, name)
         except AnalysisException:
             if self.has_table(name):  # another writer created it first: keep theirs
                 log.info("table %s appeared meanwhile; kept as it is", name)
                 return False
             raise
-        log.info("table %s written: %s rows", name, obs.get.get("n_rows"))
+        log.info("table %s written: %s rows", name, _observed(obs, "n_rows"))
         return True
 
+    def _save(self, writer: DataFrameWriter, db: str, name: str) -> None:
+        """Write a table; where a stopped run left files but no table, into a new folder beside them."""
+        ref = f"`{db}`.`{_check_name(name)}`"
+        try:
+            writer.saveAsTable(ref)
+        except SparkRuntimeException as error:
+            if error.getCondition() != LEFTOVERS:
+                raise
+            folder = self.spark.catalog.getDatabase(db).locationUri
+            writer.option("path", f"{folder}/{name}-{uuid.uuid4().hex[:12]}").saveAsTable(ref)
+
     def drop_table(self, name: str) -> None:
         self.spark.sql(
             "DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": f"{self.tables_db}.{_check_name(name)}"}
@@ -186,6 +208,7 @@ class Store:
         among identical documents is the key. An empty batch
         writes nothing and creates nothing. Returns the batch id.
         """
+        retry = batch_id is not None
         batch_id = batch_id or uuid.uuid4().hex
         hidden = set() if (key_columns is None or keep_key_columns) else set(key_columns)
         payload_cols = [c for c in docs.columns if c != "_id" and c not in hidden]
@@ -197,17 +220,16 @@ class Store:
             key = F.to_json(F.struct(*key_columns))
         doc_id = F.substring(F.sha2(F.concat(F.lit(batch_id + "|"), key), 256), 1, 24)
         new_docs = keyed.select(doc_id.alias("_id"), *payload_cols)
-        if self.has_collection(name):
+        if retry and self.has_collection(name):
             stored = self.spark.table(self.collection_ref(name)).select("_id")
             new_docs = new_docs.join(stored, "_id", "left_anti")
-        elif new_docs.isEmpty():
+        elif not self.has_collection(name) and new_docs.isEmpty():
             log.info("collection %s: empty batch %s, nothing written", name, batch_id)
             return batch_id
         obs = Observation(f"append_{name}")
-        new_docs.observe(obs, F.count(F.lit(1)).alias("n_docs")).write.mode("append").format("json").saveAsTable(
-            self.collection_ref(name)
-        )
-        log.info("collection %s: batch %s appended %s documents", name, batch_id, obs.get.get("n_docs"))
+        observed = new_docs.observe(obs, F.count(F.lit(1)).alias("n_docs"))
+        self._save(observed.write.mode("append").format("json"), self.docs_db, name)
+        log.info("collection %s: batch %s appended %s documents", name, batch_id, _observed(obs, "n_docs"))
         return batch_id
 
     def load_documents(self, name: str, docs: DataFrame) -> None:
@@ -217,7 +239,7 @@ class Store:
             docs = docs.join(stored, "_id", "left_anti")
         elif docs.isEmpty():
             return
-        docs.write.mode("append").format("json").saveAsTable(self.collection_ref(name))
+        self._save(docs.write.mode("append").format("json"), self.docs_db, name)
 
     def drop_collection(self, name: str) -> None:
         self.spark.sql(

@@ -21,6 +21,13 @@ def load(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def version(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tuple:
+    """Path, size and time of every file of the named tables: changes whenever a source does."""
+    paths = [f"{source_dir.rstrip('/')}/{name}.parquet" for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return tuple(sorted(tuple(r) for r in files.select("path", "length", "modificationTime").collect()))
+
+
 def survey(spark: SparkSession, source_dir: str) -> DataFrame:
     return load(spark, source_dir, SURVEY)
 

@@ -17,6 +17,7 @@ log (``read_facts``), so they never see files of an unfinished batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from regiopanel.plans import survey as survey_plan
@@ -32,6 +33,9 @@ SURVEY_SCHEMA = (
 )
 
 
+FILES_PER_YEAR = 4
+
+
 def start(
     spark: SparkSession,
     landing_dir: str,
@@ -48,8 +52,11 @@ def start(
     landed = reader.load(landing_dir)
     if file_format == "csv":
         landed = csv_source.restore_empty_strings(landed)
+    facts = survey_plan.fact_table(landed)
+    # At most a few files for each year and batch, however many tasks read it.
+    salt = F.pmod(F.xxhash64("state", "indicator", "data_value"), F.lit(FILES_PER_YEAR))
     writer = (
-        survey_plan.fact_table(landed)
+        facts.repartition(F.col("year"), salt)
         .writeStream.format("parquet")
         .partitionBy("year")
         .outputMode("append")

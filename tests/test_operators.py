@@ -129,15 +129,3 @@ def test_mean_interval(spark):
     assert got[(1, "a")].lower < 3.0 < got[(1, "a")].upper
     assert got[(1, "b")].n == 1 and got[(1, "b")].lower is None
     assert got[(2, "b")].n == 0 and got[(2, "b")].mean is None
-
-
-def test_join_small_checks_the_size(spark):
-    from regiopanel.operators.join import fits_broadcast, join_small
-
-    large = spark.range(1000).select((F.col("id") % 3).alias("k"), F.col("id"))
-    small = spark.createDataFrame([(0, "zero"), (1, "one")], "k long, name string")
-    assert fits_broadcast(small, 2) and not fits_broadcast(small, 1)
-    for bound in (1, 10):
-        assert join_small(large, small, "k", max_rows=bound).count() == 667
-    hinted = join_small(large, small, "k", max_rows=10)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in hinted

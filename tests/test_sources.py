@@ -74,10 +74,10 @@ def test_csv_round_trip_is_exact(spark, scratch_dir):
         csv_source.write_csv(df, path)  # an existing export is kept unless replacing is asked for
     two = df.where("a IS NULL OR a = 1")
     csv_source.write_csv(two, path, mode="overwrite")
-    back = csv_source.read_csv(spark, path, schema)
+    back = csv_source.read_csv(spark, path, schema, multi_line=True)
     assert sorted(back.collect(), key=repr) == sorted(two.collect(), key=repr)
     csv_source.write_csv(df, path, mode="overwrite")
-    assert sorted(csv_source.read_csv(spark, path, schema).collect(), key=repr) == sorted(df.collect(), key=repr)
+    assert sorted(csv_source.read_csv(spark, path, schema, multi_line=True).collect(), key=repr) == sorted(df.collect(), key=repr)
 
 
 def _responses(spark, rows):

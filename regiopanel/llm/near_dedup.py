@@ -15,6 +15,8 @@ a fragment in different components, so no link between components is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,8 @@ PARTS = 4
 COMMON, COMMON_NEARBY = 24, 4
 COUNTED_AT_ONCE = 1 << 22
 COMMON_BITS = 26
-
+#: 64-bit words in the sketch of a set.
+SKETCH_WORDS = 32
 
 
 def _runs(ids: np.ndarray) -> np.ndarray:
@@ -157,6 +160,38 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "shingles": np.split(shingles.view(np.int64), start[1:]) if len(start) else []})
 
 
+def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each set's size and, for each of a fixed number of slots, whether it holds an odd number of shingles.
+
+    A shingle that is in one of two sets only changes one slot, so sets differ in at least as many
+    shingles as their sketches do in slots.
+    """
+    for nodes, shingles, sizes in _sets(batches):
+        slot = (shingles % np.uint64(64 * SKETCH_WORDS)).astype(np.int64)
+        odd = np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
+        np.bitwise_xor.at(odd, (np.repeat(np.arange(len(sizes)), sizes), slot >> 6), np.uint64(1) << (slot & 63).astype(np.uint64))
+        yield pd.DataFrame({"node": nodes, "size": sizes, **{f"s{i}": odd[:, i].view(np.int64) for i in range(SKETCH_WORDS)}})
+
+
+def _possible_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) of ``members`` (``key``, ``node``, ``component``) that may link components.
+
+    They share a key, and their sketches don't rule out a link: linked sets of m and n shingles differ
+    in at most (m + n) / 9.
+    """
+    nodes = members.select("node").distinct()
+    words = [f"s{i}" for i in range(SKETCH_WORDS)]
+    sketches = only_nodes(texts, nodes, 5).mapInPandas(
+        _sketches, ", ".join(f"{c} long" for c in ("node", "size", *words))).dropDuplicates(["node"])
+    known = members.join(sketches, "node").checkpoint()
+    a, b = known.alias("a"), known.alias("b")
+    differ = reduce(add, (F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in words))
+    most = (OF - LEAST) * (F.col("a.size") + F.col("b.size"))
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
+                  & (F.col("a.component") != F.col("b.component")) & ((OF + LEAST) * differ <= most)).select(
+        F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
 def only_nodes(docs: DataFrame, nodes: DataFrame, seed: int, keep_all: bool = False) -> DataFrame:
     """The rows of ``docs`` with a ``node`` in ``nodes``, and rarely others, picked without a shuffle of texts.
 
@@ -248,9 +283,7 @@ def _judge(rows: DataFrame) -> DataFrame:
              .filter("coalesce(in_a, a) <> coalesce(in_b, b)").select(F.col("a").alias("hub")).distinct())
     open_keys = (shared.join(apart, "hub", "left_semi").join(label, "node", "left")
                  .select("key", "node", F.coalesce("component", "node").alias("component"))).checkpoint()
-    other = open_keys.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    more = (open_keys.withColumnRenamed("node", "a").join(other, "key").filter("a < b AND component <> other")
-            .select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")).checkpoint()
+    more = _possible_pairs(texts, open_keys).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         label = components(links.unionByName(_linked(texts, more)))
 

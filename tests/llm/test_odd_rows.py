@@ -87,6 +87,28 @@ def test_linked_sets_share_a_key():
         assert 100 * len(b) < 80 * len(a) or set(key[owner == 0]) & set(key[owner == 1])
 
 
+def test_large_group_of_edited_copies(spark):
+    """Copies edited to different degrees: some link, directly or in chains, and most don't."""
+    rng, base = random.Random(8), _text(8, 150).split()
+    texts = []
+    for i in range(240):
+        words = list(base if i % 3 or not texts else texts[-1].split())
+        for at in rng.sample(range(len(words)), rng.choice([0, 1, 3, 6, 10, 15])):
+            words[at] = f"w{rng.random()}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 20 < len(set(component)) < 220
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_dedup.similar_documents(docs).collect()}
+    assert got == {i: (len(sets[i]), component[i]) for i in range(len(texts))}
+
+
 def test_repeated_passages(docs, none, rows):
     data = [(r[1] or "").encode() for r in rows]
     seen = Counter(t[i:i + 400] for t in data for i in range(len(t) - 399))

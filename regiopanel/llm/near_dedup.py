@@ -235,6 +235,12 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
 
 
+def _between_components(pairs: DataFrame, label: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) whose nodes are in different components; a node without a label is its own."""
+    a, b = (label.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in ("a", "b"))
+    return pairs.join(a, "a", "left").join(b, "b", "left").filter("coalesce(in_a, a) <> coalesce(in_b, b)").select("a", "b")
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row ``id_col``, ``n_shingles`` (size of its set) and ``component_id`` (smallest id reachable by links).
 
@@ -278,14 +284,17 @@ def _judge(rows: DataFrame) -> DataFrame:
     links = _linked(texts, tried).checkpoint()
 
     label = components(links)
-    a, b = (label.select(F.col("node").alias(c), F.col("component").alias(f"in_{c}")) for c in ("a", "b"))
-    apart = (tried.join(a, "a", "left").join(b, "b", "left")
-             .filter("coalesce(in_a, a) <> coalesce(in_b, b)").select(F.col("a").alias("hub")).distinct())
+    apart = _between_components(tried, label).select(F.col("a").alias("hub")).distinct()
     open_keys = (shared.join(apart, "hub", "left_semi").join(label, "node", "left")
                  .select("key", "node", F.coalesce("component", "node").alias("component"))).checkpoint()
     more = _possible_pairs(texts, open_keys).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
-        label = components(links.unionByName(_linked(texts, more)))
+        # One pair of each document mostly joins what its other pairs would only join again.
+        links = links.unionByName(_linked(texts, more.groupBy("b").agg(F.min("a").alias("a")))).checkpoint()
+        label = components(links)
+        rest = _between_components(more, label).checkpoint()
+        if not rest.isEmpty():
+            label = components(links.unionByName(_linked(texts, rest)))
 
     placed = known.distinct().join(same.withColumnRenamed("node", "kept"), "digest", "left").join(
         label.withColumnRenamed("node", "kept"), "kept", "left").select(

@@ -10,7 +10,7 @@ suffix array and common prefixes show which other strings occur again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out)
 
 
-def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     """Smallest of each ``width`` consecutive values."""
     n = len(x)
     whole = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, np.uint64)
@@ -47,6 +47,20 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:n - width + 1], ahead[width - 1:n])
 
 
+def running_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the bytes from each start to its end."""
+    up, down = _powers(_BASE, len(values)), _powers(_INVERSE, len(values))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[values] * up, dtype=np.uint64)))
+    return mix((sums[end] - sums[start]) * down[start])
+
+
+def rolling_hash(values: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of each ``size`` consecutive 64-bit values."""
+    up, down = _powers(_BASE, len(values)), _powers(_INVERSE, len(values))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up, dtype=np.uint64)))
+    return mix((sums[size:] - sums[:-size]) * down[:len(values) - size + 1])
+
+
 def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Runs of ``length``-byte strings filed under one gram.
 
@@ -60,7 +74,7 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     up, down = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[np.frombuffer(data, np.uint8)] * up, dtype=np.uint64)))
     grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
-    smallest = _sliding_min(grams, length - GRAM + 1)
+    smallest = sliding_min(grams, length - GRAM + 1)
     # A string must not run over the end of its text.
     sizes = np.diff(ends, prepend=0)
     owner = np.repeat(np.arange(len(texts)), sizes)[:len(smallest)]
@@ -75,7 +89,7 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     # The positions whose gram is the smallest of some string around them; equal neighbours are repeats.
     width = length - GRAM + 1
     edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero(grams == ~_sliding_min(~np.concatenate((edge, smallest, edge)), width))
+    chosen = np.flatnonzero(grams == ~sliding_min(~np.concatenate((edge, smallest, edge)), width))
     repeats = np.concatenate(([0], np.cumsum(grams[chosen[1:]] == grams[chosen[:-1]])))
     low, high = np.searchsorted(chosen, begin), np.searchsorted(chosen, begin + count + width - 1) - 1
     inside = repeats[high] > repeats[low]
@@ -173,10 +187,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM} bytes")
+    return remove_spans(docs, lambda texts: _repeated_stretches(texts, length), id_col, text_col, carry)
+
+
+def remove_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame], id_col: str = "doc_id", text_col: str = "text",
+                 carry: tuple[str, ...] = ()) -> DataFrame:
+    """Cut from each text the spans that ``find`` has for it; the columns are those of ``remove_repeats``.
+
+    ``find`` gets ``node`` and ``text`` and returns ``node`` and ``spans`` for the texts that lose something.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.struct(*(F.col(c).alias(f"c{i}") for i, c in enumerate(carry)), F.lit(0)).alias("carried"),
                        F.xxhash64(id_col, text).alias("node"), text.alias("text"))
-    spans = _repeated_stretches(rows.select("node", "text"), length).checkpoint()
+    spans = find(rows.select("node", "text")).checkpoint()
     kind = "struct<kept: binary, spans: array<struct<a: bigint, b: bigint>>>"
 
     @F.pandas_udf(kind)

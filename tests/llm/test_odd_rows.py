@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from regiopanel.llm import ann, byte_bpe, exact_dedup, near_dedup, packing, sharding, span_dedup, suffix_array, toxicity, url_filter, warc
 
 CLASHING = "kept string, node string, bucket int, shard int, row string, id int"
@@ -124,6 +125,21 @@ def test_repeated_passages(docs, none, rows):
     assert span_dedup.remove_repeats(none).count() == 0
 
 
+def test_passages_of_over_50_words(spark):
+    """Short words make such passages shorter than 400 bytes; those of 50 words stay."""
+    over, under, wide = _text(21, 51), _text(22, 50), "".join(map(chr, range(0x4E00, 0x4E00 + 51)))
+    line = " ".join(["again"] * 60)
+    texts = [f"{_text(23, 40)} {over} {_text(24, 9)}", f"{over}\n{_text(25, 70)}", f"{_text(26, 5)} {under} {_text(27, 5)}", f"{under} {_text(28, 60)}",
+             f"é {over.replace(' ', chr(10))}", f"one{wide}two", f"{wide} three", f"{line} end", _text(29, 300), "", None]
+    assert len(over) < 400
+    docs = spark.createDataFrame([(i, t, "s", len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    want = [t and t.replace(over, "").replace(over.replace(" ", "\n"), "").replace(wide, "").replace(line, "") for t in texts]
+    got = corpus_pipeline.cut_repeats(spark, docs.repartition(3), "")
+    assert got.columns == docs.columns
+    assert {r.doc_id: (r.text, r.n_chars) for r in got.collect()} == {i: (t or "", len(t or "")) for i, t in enumerate(want)}
+    assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").count() == 0
+
+
 def test_suffix_array():
     rng = random.Random(3)
     for _ in range(300):

@@ -30,7 +30,7 @@ def blocks(texts) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as bytes (null as empty), about ``BLOCK_BYTES`` at a time, with the first one's position."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
-        held.append((text or "").encode("utf-8"))
+        held.append(text if isinstance(text, bytes) else (text or "").encode("utf-8"))
         size += len(held[-1])
         if size >= BLOCK_BYTES:
             yield first, held

@@ -6,6 +6,11 @@ strings mostly form one stretch of text under one gram. Stretches whose gram
 occurs once, inside them too, are unique. The others are dealt to shards by
 gram, equal stretches as one that is known to have copies, and each shard's
 suffix array and common prefixes show which other strings occur again.
+
+A frequent line in many surroundings puts much text under one gram. Where that is
+more than a shard should get from one gram, the strings are filed again under
+grams nearly as long as they are, and what is still too much is counted string by
+string.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from regiopanel.llm.shingles import blocks, mix
 
 GRAM = 32
 SHARD_BYTES = 2 << 20
+#: Most text that is compared under one gram.
+GRAM_BYTES = SHARD_BYTES // 4
 SEPARATOR = b"\xff"  # no byte of UTF-8 text
 
 _BASE = 0x9E3779B97F4A7C15
@@ -61,8 +68,8 @@ def rolling_hash(values: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * down[:len(values) - size + 1])
 
 
-def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
-    """Runs of ``length``-byte strings filed under one gram.
+def stretches(texts: list[bytes], length: int, size: int = GRAM) -> tuple[np.ndarray, ...]:
+    """Runs of ``length``-byte strings filed under one gram of ``size`` bytes.
 
     Gives text position, first start, number of starts, gram, a digest of the bytes covered, and
     whether the gram may occur more than once inside (as in repeated lines).
@@ -73,8 +80,8 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         return tuple(np.empty(0, np.int64) for _ in range(6))
     up, down = _powers(_BASE, len(data)), _powers(_INVERSE, len(data))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE[np.frombuffer(data, np.uint8)] * up, dtype=np.uint64)))
-    grams = mix((sums[GRAM:] - sums[:-GRAM]) * down[:len(data) - GRAM + 1])
-    smallest = sliding_min(grams, length - GRAM + 1)
+    grams = mix((sums[size:] - sums[:-size]) * down[:len(data) - size + 1])
+    smallest = sliding_min(grams, length - size + 1)
     # A string must not run over the end of its text.
     sizes = np.diff(ends, prepend=0)
     owner = np.repeat(np.arange(len(texts)), sizes)[:len(smallest)]
@@ -87,7 +94,7 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     begin, text = start[first], owner[first]
     digest = mix((sums[begin + count + length - 1] - sums[begin]) * down[begin] + count.astype(np.uint64))
     # The positions whose gram is the smallest of some string around them; equal neighbours are repeats.
-    width = length - GRAM + 1
+    width = length - size + 1
     edge = np.zeros(width - 1, np.uint64)
     chosen = np.flatnonzero(grams == ~sliding_min(~np.concatenate((edge, smallest, edge)), width))
     repeats = np.concatenate(([0], np.cumsum(grams[chosen[1:]] == grams[chosen[:-1]])))
@@ -130,14 +137,36 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[in
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [tuple(x) for x in merged]
 
 
-def _repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """``node`` and its ``spans`` (arrays of first byte and end) for texts with repeated strings."""
+def _each_repeated(texts: DataFrame, length: int) -> DataFrame:
+    """What ``_repeated_runs`` gives, by counting two hashes of every single string."""
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes = batch["node"].to_numpy()
+            for first, block in blocks(batch["text"]):
+                data, sizes = np.frombuffer(b"".join(block), np.uint8), np.array([len(t) for t in block])
+                owner, ends = np.repeat(np.arange(len(block)), sizes), np.cumsum(sizes)
+                at = np.flatnonzero(np.arange(len(data)) + length <= ends[owner])
+                if len(at):
+                    one, other = (rolling_hash(table[data], length)[at].view(np.int64) for table in (_BYTE, _BYTE[::-1]))
+                    yield pd.DataFrame({"node": nodes[first + owner[at]], "from": at - (ends - sizes)[owner[at]], "one": one, "other": other})
+
+    found = texts.mapInPandas(strings, "node long, from long, one long, other long").checkpoint()
+    again = found.groupBy("one", "other").count().filter("count > 1").select("one", "other")
+    return found.join(again, ["one", "other"]).select("node", "from", (F.col("from") + 1).alias("to"))
+
+
+def _repeated_runs(texts: DataFrame, length: int, size: int = GRAM) -> DataFrame:
+    """``node`` and runs (``from``, ``to``) of starts whose ``length`` bytes start anywhere else in ``texts`` too.
+
+    ``texts`` has ``node`` and ``text`` (bytes); strings are filed under grams of ``size`` bytes.
+    """
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             nodes = batch["node"].to_numpy()
             for first, block in blocks(batch["text"]):
-                text, start, count, gram, digest, inside = stretches(block, length)
+                text, start, count, gram, digest, inside = stretches(block, length, size)
                 yield pd.DataFrame({"node": nodes[first + text.astype(np.int64)], "start": start, "count": count,
                                     "gram": gram, "digest": digest, "inside": inside.astype(bool)})
 
@@ -149,19 +178,17 @@ def _repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
         (F.col("all") > 1) | F.col("inside")).select("gram")
     wanted = distinct.join(again, "gram").select(
         "gram", "digest", (F.col("times") > 1).alias("copied"), "at.*").checkpoint()
-    size = wanted.agg(F.sum(F.col("count") + length)).first()[0] or 0
-    shards = max(1, -(-size // SHARD_BYTES))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, places in zip(batch["text"], batch["places"]):
-                data = text.encode("utf-8")
+            for data, places in zip(batch["text"], batch["places"]):
                 yield pd.DataFrame([(p["gram"], p["digest"], p["copied"], data[p["start"]:p["start"] + p["count"] + length - 1])
                                     for p in places], columns=["gram", "digest", "copied", "piece"])
 
-    places = wanted.groupBy("node").agg(F.collect_list(F.struct("gram", "digest", "copied", "start", "count")).alias("places"))
-    pieces = (only_nodes(texts, places, 2).join(places, "node").select("text", "places")
-              .mapInPandas(fetch, "gram long, digest long, copied boolean, piece binary"))
+    def pieces(of: DataFrame) -> DataFrame:
+        places = of.groupBy("node").agg(F.collect_list(F.struct("gram", "digest", "copied", "start", "count")).alias("places"))
+        return (only_nodes(texts, places, 2).join(places, "node").select("text", "places")
+                .mapInPandas(fetch, "gram long, digest long, copied boolean, piece binary"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["gram", "digest"], kind="stable")
@@ -169,12 +196,31 @@ def _repeated_stretches(texts: DataFrame, length: int) -> DataFrame:
         rows = [(gram, digest, a, b) for gram, digest, found in zip(group["gram"], group["digest"], runs) for a, b in found]
         return pd.DataFrame(rows, columns=["gram", "digest", "from", "to"])
 
+    sizes = wanted.groupBy("gram").agg(F.sum(F.col("count") + length).alias("bytes"))
+    large = sizes.filter(F.col("bytes") > GRAM_BYTES).select("gram").checkpoint()
+    refile = not large.isEmpty()
+    small = wanted.join(large, "gram", "left_anti").checkpoint() if refile else wanted
+    shards = max(1, -(-(small.agg(F.sum(F.col("count") + length)).first()[0] or 0) // SHARD_BYTES))
     # A stated number of partitions keeps small but costly shards from being merged into a few tasks.
-    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards))).repartition(shards, "shard")
-    repeated = dealt.groupBy("shard").applyInPandas(
-        compare, "gram long, digest long, from long, to long").distinct()
-    return found.join(repeated, ["gram", "digest"]).groupBy("node").agg(F.collect_set(F.struct(
-        (F.col("start") + F.col("from")).alias("a"), (F.col("start") + F.col("to") + length - 1).alias("b"))).alias("spans"))
+    dealt = pieces(small).withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(shards))).repartition(shards, "shard")
+    repeated = dealt.groupBy("shard").applyInPandas(compare, "gram long, digest long, from long, to long")
+    if refile:
+        held = pieces(wanted.join(large, "gram", "left_semi")).withColumn("node", F.xxhash64("gram", "digest")).checkpoint()
+        # What has copies goes in twice, so that all its strings count as repeated.
+        twice = held.select("node", F.col("piece").alias("text")).unionByName(
+            held.filter("copied").select("node", F.col("piece").alias("text")))
+        longer = length - (length - GRAM) // 24
+        runs = _repeated_runs(twice, length, longer) if size < longer < length else _each_repeated(twice, length)
+        repeated = repeated.unionByName(held.select("node", "gram", "digest").join(runs, "node").drop("node"))
+    return found.join(repeated.distinct(), ["gram", "digest"]).select(
+        "node", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
+
+
+def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
+    """``node`` and its ``spans`` (arrays of first byte and end) for texts with repeated strings."""
+    runs = _repeated_runs(texts.select("node", F.col("text").cast("binary").alias("text")), length)
+    return runs.groupBy("node").agg(F.collect_set(F.struct(
+        F.col("from").alias("a"), (F.col("to") + length - 1).alias("b"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 400,
@@ -187,7 +233,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     if length <= GRAM:
         raise ValueError(f"length must be over {GRAM} bytes")
-    return remove_spans(docs, lambda texts: _repeated_stretches(texts, length), id_col, text_col, carry)
+    return remove_spans(docs, lambda texts: _repeated_spans(texts, length), id_col, text_col, carry)
 
 
 def remove_spans(docs: DataFrame, find: Callable[[DataFrame], DataFrame], id_col: str = "doc_id", text_col: str = "text",

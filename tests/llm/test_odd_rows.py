@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -125,6 +126,37 @@ def test_repeated_passages(docs, none, rows):
     assert span_dedup.remove_repeats(none).count() == 0
 
 
+def test_frequent_line_in_many_surroundings(spark, monkeypatch, tmp_path):
+    """What is compared at once stays near the size of a shard, and the result is exact."""
+    line, passage = _text(31, 20), _text(32, 90)[:396]
+    texts = [f"{_text(100 + i, 90)} {line} {_text(400 + i, 90)}" for i in range(60)]
+    texts += [f"{_text(700 + i, 30)}{'xyz'[i % 3]}{passage}{'uvw'[i // 3 % 3]}{_text(800 + i, 30)}" for i in range(60)]
+    texts += [texts[3][200:] + "!", texts[70], "ab" * 700]
+    assert len(line) >= span_dedup.GRAM
+    seen = Counter(t[i:i + 400] for t in texts for i in range(len(t) - 399))
+    want = {}
+    for k, t in enumerate(texts):
+        covered = np.zeros(len(t), bool)
+        for i in range(len(t) - 399):
+            if seen[t[i:i + 400]] > 1:
+                covered[i:i + 400] = True
+        want[k] = bytes(np.frombuffer(t.encode(), np.uint8)[~covered])
+    most = 4000
+    compare = span_dedup.repeated_starts
+
+    def watched(pieces, length, copied=None):
+        (tmp_path / uuid.uuid4().hex).write_text(str(sum(map(len, pieces))))
+        return compare(pieces, length, copied)
+
+    monkeypatch.setattr(span_dedup, "repeated_starts", watched)
+    monkeypatch.setattr(span_dedup, "SHARD_BYTES", most)
+    monkeypatch.setattr(span_dedup, "GRAM_BYTES", most, raising=False)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in span_dedup.remove_repeats(docs.repartition(3)).collect()}
+    held = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert got == want and 0 < max(held) < 5 * most, held
+
+
 def test_passages_of_over_50_words(spark):
     """Short words make such passages shorter than 400 bytes; those of 50 words stay."""
     over, under, wide = _text(21, 51), _text(22, 50), "".join(map(chr, range(0x4E00, 0x4E00 + 51)))

@@ -172,6 +172,15 @@ def test_passages_of_over_50_words(spark):
     assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").count() == 0
 
 
+def test_replacement_characters_stay(spark):
+    """Texts may hold U+FFFD themselves (made up here); cutting passages leaves it in place."""
+    shared = _text(41, 60)
+    texts = ["caf\ufffd au lait", f"na\ufffdve {shared} \ufffd", f"{shared} é"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert got == {i: t.replace(shared, "") for i, t in enumerate(texts)}
+
+
 def test_suffix_array():
     rng = random.Random(3)
     for _ in range(300):

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import ann, byte_bpe, exact_dedup, near_dedup, packing, sharding, span_dedup, toxicity, url_filter, warc
+from regiopanel.llm import ann, byte_bpe, collocations, exact_dedup, near_dedup, packing, sharding, span_dedup, toxicity, url_filter, warc
 from regiopanel.sources import tables
 
 URL_RULES = """
@@ -93,3 +93,8 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s.b - s.a)
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of two to four words that keep together most, for each language."""
+    return collocations.collocations(tables.load(spark, source_dir, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiopanel.llm import ann, byte_bpe, collocations, exact_dedup, near_dedup, packing, sharding, span_dedup, toxicity, url_filter, warc
+from regiopanel.llm import ann, byte_bpe, collocations, exact_dedup, language_id, near_dedup, packing, sharding, span_dedup, toxicity, url_filter, warc
 from regiopanel.sources import tables
 
 URL_RULES = """
@@ -98,3 +98,11 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
     """The phrases of two to four words that keep together most, for each language."""
     return collocations.collocations(tables.load(spark, source_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's main language and its share; labels of ``held_out`` rows taught the model nothing."""
+    docs = tables.load(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = toxicity.held_out(F.col("doc_id"))
+    model = language_id.train(docs.filter(~held_out))
+    return model.predict(docs.select("doc_id", "text", held_out.alias("held_out"))).select("doc_id", "held_out", "lang_pred", "score")

@@ -51,12 +51,16 @@ class ToxicityModel:
         return scored(features)
 
 
-def _sample(docs: DataFrame, rows: int, id_col: str, text_col: str) -> list[np.ndarray]:
-    """Features of a repeatable random sample of at most ``rows`` documents."""
-    order = F.xxhash64(id_col)
-    picked = docs.select(F.col(id_col).alias("_id"), order.alias("_order")).distinct().orderBy("_order").limit(rows)
-    chosen = docs.join(F.broadcast(picked), F.col(id_col) == F.col("_id"), "left_semi")
-    found = chosen.select(order.alias("order"), word_features(F.col(text_col)).alias("features")).limit(2 * rows).toPandas()
+def _sample(docs: DataFrame, ids: DataFrame, rows: int) -> list[np.ndarray]:
+    """Features of a repeatable random sample of at most ``rows`` of the documents in ``ids``.
+
+    Only ids are shuffled to choose the sample; it is then broadcast to where the texts are. Of rows with
+    one id, the one whose features come first in order counts.
+    """
+    order = F.xxhash64("id")
+    picked = ids.select("id", order.alias("order")).distinct().orderBy("order").limit(rows)
+    texts = docs.join(F.broadcast(picked.select("id")), "id", "left_semi").select("id", word_features(F.col("text")).alias("features"))
+    found = texts.groupBy("id").agg(F.min("features").alias("features")).select(order.alias("order"), "features").toPandas()
     return [np.asarray(f, dtype=np.int64) for f in found.sort_values("order", kind="stable")["features"]]
 
 
@@ -110,11 +114,10 @@ def fit_weights(positive: np.ndarray, unlabelled: np.ndarray, prior: float,
 
 
 def train(
+    docs: DataFrame,
     toxic: DataFrame,
     unlabelled: DataFrame,
     prior: float,
-    id_col: str = "doc_id",
-    text_col: str = "text",
     max_toxic: int = 3000,
     max_unlabelled: int = 9000,
     max_features: int = 2000,
@@ -122,13 +125,14 @@ def train(
 ) -> ToxicityModel:
     """Fit a model on bounded samples: at most ``max_toxic`` and ``max_unlabelled`` documents.
 
-    ``prior`` is the share of toxic texts in ``unlabelled``. The samples go to the driver as
+    ``docs`` has ``id`` and ``text``; ``toxic`` and ``unlabelled`` have the ``id`` of the documents to learn from.
+    ``prior`` is the share of toxic texts among the unlabelled ones. The samples go to the driver as
     feature ids. With no toxic or no unlabelled text every score is the prior.
     """
     prior = min(max(prior, 1e-6), 0.5)
     weights = np.zeros(BUCKETS, np.float32)
-    positive = _sample(toxic, max_toxic, id_col, text_col)
-    background = _sample(unlabelled, max_unlabelled, id_col, text_col)
+    positive = _sample(docs, toxic, max_toxic)
+    background = _sample(docs, unlabelled, max_unlabelled)
     if not positive or not background:
         return ToxicityModel(weights, float(np.log(prior / (1 - prior))))
     features = _telling(positive, background, max_features, least_z)
@@ -140,12 +144,13 @@ def train(
 def train_from_labels(docs: DataFrame, labels: DataFrame, learn_from: Column, **options) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``), using only the rows in ``learn_from``.
 
-    The prior is the share of toxic rows among the labelled ones.
+    The prior is the share of toxic rows among the labelled ones. Other columns are not used.
     """
     known = labels.filter(learn_from & F.col("toxic").isNotNull())
     prior = known.agg(F.avg("toxic")).first()[0]
-    toxic = docs.join(known.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
-    return train(toxic, docs.filter(learn_from), prior or 0.0, **options)
+    learnt = docs.filter(learn_from).select(F.col("doc_id").alias("id"))
+    toxic = learnt.join(known.filter("toxic = 1").select(F.col("doc_id").alias("id")), "id", "left_semi")
+    return train(docs.select(F.col("doc_id").alias("id"), "text"), toxic, learnt, prior or 0.0, **options)
 
 
 def held_out(doc_id: Column) -> Column:

@@ -311,3 +311,35 @@ def test_toxicity_on_held_out_texts(spark, none):
     assert all(0 <= r.s < 0.7 for r in odd)
     blank = toxicity.train_from_labels(none.select("doc_id", "text"), table.drop("text").limit(0), learn)
     assert table.select(blank.score(toxicity.word_features(F.col("text")))).count() == 1200
+
+
+def test_toxicity_sample_takes_one_row_for_each_id(spark):
+    made_up = [(i % 40, f"text {i % 40} {_text(i % 40, 5)}", "x", 1) for i in range(400)] + [(None, "text none", "x", 1)] * 50
+    docs = spark.createDataFrame(made_up, "id long, text string, _id string, order int")
+    texts = docs.select("id", "text")
+    assert len(toxicity._sample(texts, docs.select("id"), 1000)) == 40
+    some = toxicity._sample(texts, docs.select("id"), 10)
+    assert len(some) == 10 and all((a == b).all() for a, b in zip(some, toxicity._sample(texts.repartition(7), docs.select("id"), 10)))
+    labels = spark.createDataFrame([(i, int(i < 5), "y") for i in range(40)], "doc_id long, toxic int, _id string")
+    model = toxicity.train_from_labels(docs.withColumnRenamed("id", "doc_id"), labels, F.lit(True))
+    assert docs.select(model.score(toxicity.word_features(F.col("text"))).alias("s")).filter("s between 0 and 1").count() == 450
+
+
+def test_risk_is_minimised_as_by_a_plain_loop():
+    rng = np.random.default_rng(8)
+    positive = (rng.random((30, 6)) < [0.9, 0.5, 0.5, 0.1, 0.5, 0.5]).astype(np.float32)
+    unlabelled = (rng.random((90, 6)) < [0.3, 0.5, 0.5, 0.5, 0.5, 0.5]).astype(np.float32)
+    prior = 0.2
+
+    def risk(w, bias):
+        def loss(row, sign):
+            return np.log1p(np.exp(-sign * (sum(a * b for a, b in zip(row, w)) + bias)))
+
+        clean = sum(loss(r, -1) for r in unlabelled) / len(unlabelled) - prior * sum(loss(r, -1) for r in positive) / len(positive)
+        return prior * sum(loss(r, 1) for r in positive) / len(positive) + max(clean, 0.0)
+
+    weights, bias = toxicity.fit_weights(positive, unlabelled, prior)
+    found = risk(weights, bias)
+    assert found < risk(np.zeros(6), np.log(prior / (1 - prior)))
+    for _ in range(60):  # no small step makes it clearly better
+        assert found <= risk(weights + rng.normal(0, 0.05, 6), bias + rng.normal(0, 0.05)) + 2e-3

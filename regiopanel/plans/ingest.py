@@ -23,6 +23,7 @@ from regiopanel.operators import clean
 from regiopanel.plans import education as education_plan
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import survey as survey_plan
+from regiopanel.sources import workspace
 from regiopanel.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,6 +35,12 @@ STRATIFICATION_TABLE = "stratifications"
 INCOME_TABLE = "income_data"
 HEALTH_TABLE = "health_data"
 QUARANTINE_TABLE = "survey_quarantine"
+#: The lookups: their columns, and the fact columns that they list.
+LOOKUPS = {
+    CATEGORY_TABLE: {"category_name": "category"},
+    INDICATOR_TABLE: {"indicator_name": "indicator"},
+    STRATIFICATION_TABLE: {"strat_category": "strat_category1", "strat_value": "strat_value1"},
+}
 REFRESH_TABLES = (
     FACT_TABLE,
     CATEGORY_TABLE,
@@ -79,6 +86,39 @@ def survey_ingest(store: Store, survey: DataFrame) -> DataFrame:
     return facts
 
 
+def refresh_lookups(store: Store) -> None:
+    """Rewrite the three lookups from the stored fact table, which is read once."""
+    workspace.checkpoint_root(store.spark)
+    listed = [c for columns in LOOKUPS.values() for c in columns.values()]
+    values = store.table(FACT_TABLE).select(*listed).distinct().checkpoint()
+    for name, columns in LOOKUPS.items():
+        store.replace_table(name, values.select(*[F.col(c).alias(n) for n, c in columns.items()]).distinct())
+
+
+def apply_release(store: Store, release: DataFrame) -> DataFrame:
+    """Bring the stored survey up to date with a new release of the extract; return the fact rows.
+
+    Every year that the release contains is replaced as a whole, also where its rows carry no measure any
+    more; new years are added, and all other years stay. Release rows without a year belong to no year that could be replaced:
+    they are left out, and the log says how many there are. The lookups then list exactly the values of the
+    updated facts. Only the years concerned are rewritten, and applying a release again changes nothing.
+    Without a stored survey the release is loaded as the first one.
+    """
+    if not store.has_table(FACT_TABLE):
+        return survey_ingest(store, release)
+    years = release.groupBy("Year").agg(F.count("*").alias("n"), F.count("Data_Value").alias("measured")).collect()
+    for year in years:
+        if year.Year is None:
+            log.warning("release: %s rows without a year are left out", year.n)
+    facts = survey_plan.fact_table(release.where(F.col("Year").isNotNull()))
+    store.replace_partitions(FACT_TABLE, facts, "year")
+    for year in years:
+        if year.Year is not None and not year.measured:
+            store.drop_partition(FACT_TABLE, "year", year.Year)
+    refresh_lookups(store)
+    return store.table(FACT_TABLE).select(*facts.columns)
+
+
 def income_ingest(store: Store, income: DataFrame, clean_names: bool = False) -> DataFrame:
     """Write the income file as ``income_data`` (unless present); optionally with cleaned names.
 

@@ -162,7 +162,10 @@ class Store:
         return True
 
     def _save(self, writer: DataFrameWriter, db: str, name: str) -> None:
-        """Write a table; where a stopped run left files but no table, into a new folder beside them."""
+        """Write a table; where a stopped run left files but no table, new tables get a new folder.
+
+        The namespace moves to that folder, so the table stays managed and is dropped with its files.
+        """
         ref = f"`{db}`.`{_check_name(name)}`"
         try:
             writer.saveAsTable(ref)
@@ -170,7 +173,29 @@ class Store:
             if error.getCondition() != LEFTOVERS:
                 raise
             folder = self.spark.catalog.getDatabase(db).locationUri
-            writer.option("path", f"{folder}/{name}-{uuid.uuid4().hex[:12]}").saveAsTable(ref)
+            self.spark.sql(f"ALTER DATABASE `{db}` SET LOCATION {_sql_string(f'{folder}-{uuid.uuid4().hex[:12]}')}")
+            writer.saveAsTable(ref)
+
+    def replace_table(self, name: str, df: DataFrame) -> None:
+        """Write ``df`` as table ``name`` in place of whatever it held; ``df`` must not read that table."""
+        self._save(df.write.mode("overwrite"), self.tables_db, name)
+        log.info("table %s replaced", name)
+
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+        """Put ``df`` in place of the partitions that it has rows for; all others stay as they are.
+
+        A partition is replaced as a whole when its new files are complete, so running the same
+        replacement again changes nothing.
+        """
+        columns = [F.col(quoted(c)) for c in self.table(name).columns]
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.table_ref(name)} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {{rows}}",
+            rows=df.select(*columns).hint("rebalance", F.col(quoted(partition_by))),
+        )
+
+    def drop_partition(self, name: str, column: str, value: int) -> None:
+        """Remove one partition with its files; a missing one is not an error."""
+        self.spark.sql(f"ALTER TABLE {self.table_ref(name)} DROP IF EXISTS PARTITION ({quoted(column)} = {int(value)})")
 
     def drop_table(self, name: str) -> None:
         self.spark.sql(

@@ -23,14 +23,14 @@ SOURCES = (tables.SURVEY, tables.INCOME, tables.HEALTH, tables.PAYLOADS, tables.
 def sources(spark, tmp_path):
     """A writable copy of the smallest sources."""
     for name in SOURCES:
-        shutil.copy(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
+        shutil.copyfile(os.path.join(data_dir("sf0.001"), f"{name}.parquet"), tmp_path / f"{name}.parquet")
     return str(tmp_path)
 
 
 def _replace_survey(spark, folder, change):
     change(tables.survey(spark, data_dir("sf0.001"))).coalesce(1).write.parquet(f"{folder}/new")
     part = next(f for f in os.listdir(f"{folder}/new") if f.endswith(".parquet"))
-    shutil.copy(f"{folder}/new/{part}", f"{folder}/{tables.SURVEY}.parquet")
+    shutil.copyfile(f"{folder}/new/{part}", f"{folder}/{tables.SURVEY}.parquet")
 
 
 @pytest.mark.parametrize("change", [lambda s: s.limit(0), lambda s: s.withColumn("Data_Value", F.lit(None).cast("string"))])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from regiopanel.operators import clean, stats
 from regiopanel.plans import education as education_plan
+from regiopanel.plans import full_study
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import ingest as ingest_plan
 from regiopanel.plans import modelling
@@ -166,6 +167,16 @@ def full_refresh(spark: SparkSession, source_dir: str, store: Store | None = Non
     )
 
 
+def refresh_and_study(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Reload the store, compute the study from it and write its results as tables; returns every table's row count."""
+    return full_study.refresh(_store(spark, store), lambda: {
+        "survey": tables.survey(spark, source_dir),
+        "income": tables.income(spark, source_dir),
+        "health": tables.health(spark, source_dir),
+        "responses": tables.payloads(spark, source_dir),
+    })
+
+
 def survey_ingest(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
     """Load the survey's fact rows and the three lookups into the store (each unless present); returns the fact rows."""
     return ingest_plan.survey_ingest(_store(spark, store), tables.survey(spark, source_dir))

@@ -240,3 +240,9 @@ class ModelStudy:
         coefs = coefs.join(self.best_name(), "model", "left_semi")
         order = [F.col("coefficient").desc(), F.col("feature")]
         return ranked(coefs, order).select(F.col("position").cast("int"), "feature", "coefficient")
+
+    def best_ranking(self) -> DataFrame:
+        """The best model's features as ``position, feature, score``: importances of a tree model, else coefficients."""
+        trees = self.best_importances().select("position", "feature", F.col("importance").alias("score"))
+        linear = self.best_coefficients().select("position", "feature", F.col("coefficient").alias("score"))
+        return trees.unionByName(linear)

@@ -55,6 +55,20 @@ def state_year_sums(survey: DataFrame) -> DataFrame:
     )
 
 
+def stored_sums(facts: DataFrame) -> DataFrame:
+    """``state_year_sums`` read from the stored fact table.
+
+    The table keeps estimates as 32-bit floats. Their shortest decimal text is the published estimate, so
+    reading that gives the same means as the extract itself.
+    """
+    return aggregate.conditional_sums(
+        facts,
+        ["year", "state", "state_name"],
+        F.col("data_value").cast("string").cast("double"),
+        survey_plan.any_disability("strat_category1", "strat_value1"),
+    )
+
+
 def shared_sums(survey: DataFrame) -> DataFrame:
     """``state_year_sums`` computed once and checkpointed to the shared folder.
 
@@ -177,7 +191,21 @@ def education_rates(responses: DataFrame) -> DataFrame:
     ).distinct()
 
 
+def stored_education_rates(education: DataFrame) -> DataFrame:
+    """``education_rates`` read from the stored education table."""
+    return education.select(
+        F.col("year").cast("int").alias("year"),
+        F.col("state").alias("state_name"),
+        F.col("percent_bachelors_or_higher").alias("education_rate"),
+    ).distinct()
+
+
 def prevalence_vs_education(sums: DataFrame, responses: DataFrame) -> DataFrame:
+    """Prevalence per state-year beside the education rate that the service reported last."""
+    return prevalence_beside_rates(sums, education_rates(responses))
+
+
+def prevalence_beside_rates(sums: DataFrame, rates: DataFrame) -> DataFrame:
     """Prevalence per state-year beside that year's education rate, rounded to two places.
 
     Pre-aggregated survey groups meet the distinct education rows, which
@@ -185,8 +213,7 @@ def prevalence_vs_education(sums: DataFrame, responses: DataFrame) -> DataFrame:
     equal education rows repeats k times, which leaves its group's mean
     unchanged. Unequal duplicate rates give separate rows.
     """
-    edu = education_rates(responses)
-    return sums.join(edu, ["year", "state_name"], "inner").select(
+    return sums.join(rates, ["year", "state_name"], "inner").select(
         "year",
         "state",
         "state_name",
@@ -272,7 +299,7 @@ def prevalence_vs_income(sums: DataFrame, income: DataFrame) -> DataFrame:
 def join_income(survey: DataFrame, income: DataFrame) -> DataFrame:
     """Each fact row paired with every regional income row of the same year (many-to-many).
 
-    The regional rows are broadcast after a size check; the fact side is not shuffled.
+    The regional rows are few, so the planner broadcasts them and leaves the fact side in place.
     """
     facts = survey_plan.fact_rows(survey).select(
         F.col("Year").alias("year"),
@@ -323,9 +350,13 @@ def panel(survey: DataFrame, income: DataFrame, health: DataFrame, responses: Da
     Only state-years present in the survey, the health file, the regional
     income (by year) and the education responses survive.
     """
-    sums = shared_sums(survey)
+    return panel_of(shared_sums(survey), income, health, education_rates(responses))
+
+
+def panel_of(sums: DataFrame, income: DataFrame, health: DataFrame, rates: DataFrame) -> DataFrame:
+    """The panel from the survey sums and the education rates per (year, state name)."""
     year_level = join_year_level(join_health(sums, health), prevalence_vs_income(sums, income))
-    return panel_from(year_level, prevalence_vs_education(sums, responses))
+    return panel_from(year_level, prevalence_beside_rates(sums, rates))
 
 
 def panel_coverage(survey: DataFrame, income: DataFrame, health: DataFrame, responses: DataFrame) -> DataFrame:
@@ -406,7 +437,12 @@ def near_max_rows(by_education: DataFrame, fraction: float = 0.98) -> DataFrame:
 
 def correlations(sums: DataFrame, income: DataFrame, health: DataFrame, responses: DataFrame) -> DataFrame:
     """Prevalence against education, no-doctor share and income, each on its own table."""
-    edu = stats.pearson_table(prevalence_vs_education(sums, responses), "education_rate", "disability_prevalence", "education")
+    return correlations_of(sums, income, health, education_rates(responses))
+
+
+def correlations_of(sums: DataFrame, income: DataFrame, health: DataFrame, rates: DataFrame) -> DataFrame:
+    """The three correlations from the survey sums and the education rates per (year, state name)."""
+    edu = stats.pearson_table(prevalence_beside_rates(sums, rates), "education_rate", "disability_prevalence", "education")
     hl = stats.pearson_table(join_health(sums, health), "pct_no_doctor", "disability_prevalence", "health")
     inc = stats.pearson_table(prevalence_vs_income(sums, income), "avg_median_income", "disability_prevalence", "income")
     return edu.unionByName(hl).unionByName(inc)

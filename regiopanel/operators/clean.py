@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import unicodedata
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -92,3 +94,33 @@ def select_numeric(df: DataFrame, exclude: Iterable[str] = ()) -> DataFrame:
     return df.select(
         *[quoted(f.name) for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in skip]
     )
+
+
+def without_outer_space(column: str) -> Column:
+    """The text without white space at either end."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
+def composed_form(text: str) -> str:
+    """Composed Unicode form: an accented letter is one character, however it was typed."""
+    return unicodedata.normalize("NFC", text)
+
+
+def matching_form(text: str) -> str:
+    """What texts share that differ only in case, outer white space or Unicode form."""
+    return composed_form(composed_form(text.strip()).casefold())
+
+
+def with_text_form(df: DataFrame, column: str, name: str, form: Callable[[str], str]) -> DataFrame:
+    """``df`` with ``form`` of the text in ``column`` as ``name``; NULL stays NULL.
+
+    Spark has no function for Unicode forms. Only the distinct texts pass through Python, and the result
+    is joined back, so a large table with few names stays on the JVM side.
+    """
+
+    @F.pandas_udf("string")
+    def formed(texts: pd.Series) -> pd.Series:
+        return texts.map(form)
+
+    forms = df.select(F.col(column).alias("_text")).where("_text is not null").distinct().withColumn("_form", formed("_text"))
+    return df.join(forms, F.col(column) == F.col("_text"), "left").withColumn(name, F.col("_form")).drop("_text", "_form")

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.functions import pearson_parts
-from regiopanel.functions.stats import spread_out
+from regiopanel.functions.stats import NOISE, spread_out
+from regiopanel.operators.aggregate import ranked
+from regiopanel.sources import workspace
 
 Z_95 = 1.959963984540054  # two-sided 95% quantile of the standard normal
 
@@ -175,3 +177,77 @@ def zscores(df: DataFrame, columns: Sequence[str], prefix: str = "z_", stats_fro
             F.coalesce(m.getField("varies"), F.lit(False)), z
         ).otherwise(F.lit(0.0))
     return df.withColumns(out)
+
+
+def _is_number(column: str) -> Column:
+    return F.col(column).isNotNull() & ~F.isnan(column)
+
+
+def within_group_slopes(df: DataFrame, group: str, drivers: Sequence[str], outcome: str, places: int = 6) -> DataFrame:
+    """How ``outcome`` moves with each driver inside groups: ``driver, n_rows, n_states, slope, r``.
+
+    Every value counts as its distance from its own group's mean over the complete rows of the driver, so
+    lasting differences between groups have no part in it. Each group is reduced to its sums of squares
+    and products, which merge, so the rows are read once and a large group is spread over tasks.
+    Values of a group that agree to ``places`` decimals count as constant; ``slope`` and ``r`` are NULL when nothing varies.
+    """
+    cells = F.array(*[F.struct(F.lit(d).alias("driver"), F.col(d).cast("double").alias("x")) for d in drivers])
+    long = df.select(F.col(group).alias("g"), F.col(outcome).cast("double").alias("y"), F.inline(cells))
+    rows = long.where(F.col("g").isNotNull() & _is_number("x") & _is_number("y"))
+
+    def squares(c: str) -> Column:
+        constant = F.max(F.round(c, places)) == F.min(F.round(c, places))
+        return F.when(constant, 0.0).otherwise(F.var_pop(c) * F.count("*"))
+
+    groups = rows.groupBy("driver", "g").agg(
+        F.count("*").alias("n"), squares("x").alias("xx"), squares("y").alias("yy"), (F.covar_pop("x", "y") * F.count("*")).alias("xy"))
+    xy = F.sum(F.when((F.col("xx") > 0) & (F.col("yy") > 0), F.col("xy")).otherwise(0.0))
+    xx, yy = F.sum("xx"), F.sum("yy")
+    r = F.when((xx > 0) & (yy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(xy, F.sqrt(xx) * F.sqrt(yy)))))
+    found = groups.groupBy("driver").agg(
+        F.sum("n").alias("n_rows"), F.count("*").alias("n_states"), F.when(xx > 0, F.try_divide(xy, xx)).alias("slope"), r.alias("r"))
+    every = df.sparkSession.createDataFrame([(d,) for d in drivers], "driver string")
+    zero = F.lit(0).cast("bigint")
+    return every.join(found, "driver", "left").select(
+        "driver", F.coalesce("n_rows", zero).alias("n_rows"), F.coalesce("n_states", zero).alias("n_states"), "slope", "r")
+
+
+def bootstrap_interval(df: DataFrame, unit: str, x: str, y: str, resamples: int = 10_000, seed: int = 42) -> DataFrame:
+    """One row: ``n_units``, Pearson ``r`` and the ``low`` and ``high`` ends of its 95% bootstrap interval.
+
+    A resample draws as many units as there are, with replacement, and takes all complete pairs of each; drawing
+    units, not pairs, keeps related pairs together. Draws are a hash of the resample, the draw and ``seed``, so they
+    don't depend on how rows are ordered or partitioned. Units are reduced to mergeable sums first: a
+    resample costs one row per unit, however many pairs lie behind it. Resamples without a
+    correlation are left out, and the ends are NULL when ``r`` is.
+    """
+    pairs = df.select(F.col(unit).alias("unit"), F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
+        _is_number("x") & _is_number("y"))
+    centre = pairs.agg(F.struct(F.avg("x").alias("x"), F.avg("y").alias("y"))).scalar()
+    dx, dy = F.col("x") - centre.getField("x"), F.col("y") - centre.getField("y")
+    sums = {"n": F.count("*"), "sx": F.sum(dx), "sy": F.sum(dy), "sxx": F.sum(dx * dx), "syy": F.sum(dy * dy), "sxy": F.sum(dx * dy)}
+    ends = {f"{end}_{c}": f(c) for end, f in (("min", F.min), ("max", F.max)) for c in ("x", "y")}
+    units = pairs.groupBy("unit").agg(*[a.alias(name) for name, a in {**sums, **ends}.items()])
+    workspace.checkpoint_root(df.sparkSession)
+    placed = ranked(units, [F.col("unit").asc_nulls_first()], "place").checkpoint()
+    n_units = placed.count()
+
+    drawn = df.sparkSession.range(resamples).select("id", F.explode(F.sequence(F.lit(1), F.lit(max(n_units, 1)))).alias("draw"))
+    place = (F.pmod(F.xxhash64("id", "draw", F.lit(seed)), F.lit(max(n_units, 1))) + 1).cast("int")
+    total = drawn.select("id", place.alias("place")).join(placed, "place").groupBy("id").agg(
+        *[F.sum(name).alias(name) for name in sums], *[(F.min if name.startswith("min") else F.max)(name).alias(name) for name in ends])
+
+    def varies(c: str) -> Column:
+        low, high = F.col(f"min_{c}"), F.col(f"max_{c}")
+        return high - low > F.lit(NOISE) * F.greatest(F.abs(high), F.abs(low))
+
+    def spread(c: str) -> Column:
+        return F.col(f"s{c}{c}") - F.col(f"s{c}") * F.col(f"s{c}") / F.col("n")
+
+    r = F.try_divide(F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n"), F.sqrt(spread("x") * spread("y")))
+    resampled = total.where((F.col("n") >= 2) & varies("x") & varies("y")).select(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"))
+    bounds = resampled.agg(F.percentile("r", F.array(F.lit(0.025), F.lit(0.975)))).scalar()
+    whole = pairs.agg(pearson_parts(F.col("x"), F.col("y"))["r"].alias("r"))
+    known = F.col("r").isNotNull()
+    return whole.select(F.lit(n_units).cast("bigint").alias("n_units"), "r",
+                        F.when(known, F.get(bounds, 0)).alias("low"), F.when(known, F.get(bounds, 1)).alias("high"))

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from regiopanel.operators import clean, stats
 from regiopanel.plans import education as education_plan
-from regiopanel.plans import full_study
+from regiopanel.plans import education_history as education_history_plan
+from regiopanel.plans import estimates, full_study
 from regiopanel.plans import health as health_plan
 from regiopanel.plans import ingest as ingest_plan
+from regiopanel.plans import locations
 from regiopanel.plans import modelling
 from regiopanel.plans import study
 from regiopanel.plans import survey as survey_plan
@@ -269,6 +271,37 @@ def state_name_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return survey_plan.name_conflicts(tables.survey(spark, source_dir))
 
 
+def estimate_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Survey estimates that clearly rose or fell against the year before, judged by their confidence limits."""
+    return estimates.estimate_changes(tables.survey(spark, source_dir))
+
+
+def national_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each published national estimate beside the weighted mean of its locations."""
+    return estimates.national_check(tables.survey(spark, source_dir))
+
+
+def location_crosswalk(spark: SparkSession, source_dir: str, store: Store | None = None) -> DataFrame:
+    """Survey locations with their education-service code and health column, written as table ``locations``."""
+    return locations.ingest(
+        _store(spark, store), tables.survey(spark, source_dir), tables.payloads(spark, source_dir), tables.health(spark, source_dir))
+
+
+def education_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State-years whose education rate was added, removed or changed since the stored documents."""
+    return education_history_plan.revisions(tables.education_docs(spark, source_dir), tables.payloads(spark, source_dir))
+
+
+def education_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every education rate with the period in which it was the current one."""
+    return education_history_plan.history(tables.education_docs(spark, source_dir), tables.payloads(spark, source_dir))
+
+
+def education_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An education rate for every state and year 2015-2022, gaps between reported years interpolated."""
+    return education_history_plan.series(tables.payloads(spark, source_dir))
+
+
 def coerce_numeric(spark: SparkSession, source_dir: str) -> DataFrame:
     """The survey's measure and count text beside their numeric readings (NULL when unreadable)."""
     return survey_plan.coerce_measures(tables.survey(spark, source_dir))
@@ -403,6 +436,21 @@ def pearson(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def correlation_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The three correlations of ``pearson`` with 95% bootstrap intervals."""
+    return study.correlation_intervals(
+        _shared_sums(spark, source_dir),
+        tables.income(spark, source_dir),
+        tables.health(spark, source_dir),
+        tables.payloads(spark, source_dir),
+    )
+
+
+def within_state_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Slope and correlation of prevalence on each driver inside states, lasting differences set aside."""
+    return study.within_state_drivers(panel(spark, source_dir))
+
+
 def pearson_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per year, the correlation of no-doctor share with prevalence over the state pairs."""
     return stats.pearson_by_group(join_health(spark, source_dir), "year", "pct_no_doctor", "disability_prevalence")

@@ -448,6 +448,28 @@ def correlations_of(sums: DataFrame, income: DataFrame, health: DataFrame, rates
     return edu.unionByName(hl).unionByName(inc)
 
 
+def correlation_intervals(sums: DataFrame, income: DataFrame, health: DataFrame, responses: DataFrame) -> DataFrame:
+    """The three correlations with 95% bootstrap intervals: ``pair, n_units, r, low, high``.
+
+    States are drawn as a whole, since a state's years resemble each other; for income, which has one
+    pair a year, years are drawn.
+    """
+    tables = (
+        ("education", prevalence_vs_education(sums, responses), "state", "education_rate"),
+        ("health", join_health(sums, health), "state", "pct_no_doctor"),
+        ("income", prevalence_vs_income(sums, income), "year", "avg_median_income"),
+    )
+    parts = [stats.bootstrap_interval(rows, unit, driver, "disability_prevalence").select(F.lit(pair).alias("pair"), "n_units", "r", "low", "high")
+             for pair, rows, unit, driver in tables]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def within_state_drivers(panel_df: DataFrame) -> DataFrame:
+    """Whether prevalence moves with income, education and access inside states over time."""
+    drivers = [m for m in MEASURES if m != "disability_prevalence"]
+    return stats.within_group_slopes(panel_df, "state_name", drivers, "disability_prevalence")
+
+
 def zscore_trends(yearly: DataFrame) -> DataFrame:
     """Standardise the three yearly feature means across years; prevalence stays raw."""
     features = [m for m in MEASURES if m != "disability_prevalence"]

@@ -65,6 +65,13 @@ PAIRS = [
     ("filter_not_null", "rows_with_measure"),
     ("typed_projection", "fact_table"),
     ("indicator_trends", "indicator_trends"),
+    ("estimate_changes", "estimate_changes"),
+    ("national_check", "national_check"),
+    ("location_crosswalk", "location_crosswalk"),
+    ("education_revisions", "education_revisions"),
+    ("education_history", "education_history"),
+    ("education_series", "education_series"),
+    ("within_state_drivers", "within_state_drivers"),
 ]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import threading
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -231,12 +232,14 @@ def documents_to_table(spark: SparkSession, source_dir: str, store: Store | None
 def csv_export(spark: SparkSession, source_dir: str, path: str | None = None, replace: bool = False) -> DataFrame:
     """Write the panel as headed CSV files and read them back with the panel's types.
 
-    Without ``path`` the export goes to a new folder under the shared
-    checkpoint folder. ``replace=True`` replaces an earlier export at ``path``.
+    Without ``path`` the export goes to a folder of this application under the shared checkpoint folder,
+    where it takes the place of an earlier export of the same sources. A ``path`` must be new, unless
+    ``replace=True`` allows replacing an export there.
     """
-    out = path or workspace.new_dir(spark, "panel-csv")
+    own = f"{workspace.checkpoint_root(spark)}/panel-csv-{spark.sparkContext.applicationId}-{zlib.crc32(source_dir.encode()):08x}"
+    out = path or own
     df = panel(spark, source_dir)
-    csv_source.write_csv(df, out, mode="overwrite" if replace else "errorifexists")
+    csv_source.write_csv(df, out, mode="overwrite" if replace or path is None else "errorifexists")
     return csv_source.read_csv(spark, out, df.schema)
 
 
@@ -530,6 +533,8 @@ def model_study_fit(spark: SparkSession, source_dir: str) -> modelling.ModelStud
     key = (spark.sparkContext.applicationId, source_dir, tables.version(spark, source_dir, names))
     with _MODEL_LOCK:
         if key not in _MODEL_CACHE:
+            for old in [k for k in _MODEL_CACHE if k[:2] == key[:2]]:
+                del _MODEL_CACHE[old]
             _MODEL_CACHE[key] = modelling.ModelStudy.prepare(ml_scale(spark, source_dir))
         return _MODEL_CACHE[key]
 
@@ -589,6 +594,11 @@ def ml_coefficients(spark: SparkSession, source_dir: str) -> DataFrame:
     return model_study_fit(spark, source_dir).best_coefficients()
 
 
+def year_ahead_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Squared error of each year's prevalence predicted from earlier years, by each model and by the last known figure."""
+    return modelling.year_ahead_backtest(ml_features(spark, source_dir))
+
+
 # -- SQL ------------------------------------------------------------------------------
 # Fact rows of one year and first stratum per location name: count and mean estimate.
 STATE_MEANS_SQL = """

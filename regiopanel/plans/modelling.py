@@ -246,3 +246,52 @@ class ModelStudy:
         trees = self.best_importances().select("position", "feature", F.col("importance").alias("score"))
         linear = self.best_coefficients().select("position", "feature", F.col("coefficient").alias("score"))
         return trees.unionByName(linear)
+
+
+BACKTEST_SCHEMA = (
+    "year int, n_train bigint, n_test bigint, mse_last_value double, mse_linear double, mse_random_forest double, mse_gradient_boosting double"
+)
+
+
+def _last_value_error(train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row: the test rows' number, and their squared error if each state simply repeats its latest figure."""
+    yearly = train.groupBy("state_name", "year").agg(F.avg("label").alias("label"))
+    last = yearly.groupBy("state_name").agg(F.max_by("label", "year").alias("last"))
+    overall = train.agg(F.avg("label")).scalar()
+    guess = F.coalesce("last", overall)
+    return test.join(last, "state_name", "left").agg(F.count("*").alias("n_test"), F.avg(F.pow(F.col("label") - guess, 2)).alias("mse_last_value"))
+
+
+def year_ahead_backtest(feature_rows: DataFrame, parallelism: int = 18) -> DataFrame:
+    """How well each year is predicted from the years before it, by the three models and by repeating the last figure.
+
+    Every year that at least two others precede is a test year. Its models are fitted anew on all earlier
+    rows, with features scaled by those rows alone, so later years have no part in its result. A state
+    without an earlier figure is guessed at the mean of all training labels. All models of all years are fitted
+    concurrently; the table has one row per state-year and does not grow with the survey.
+    """
+    spark = feature_rows.sparkSession
+    workspace.checkpoint_root(spark)
+    rows = feature_rows.checkpoint()
+    years = sorted(r.year for r in rows.select("year").distinct().collect() if r.year is not None)
+    prepared, jobs = {}, {}
+    for year in years[2:]:
+        known = rows.where(F.col("year") <= year).withColumn("is_test", F.col("year") == year)
+        table = models.assemble(scaled(known), Z_FEATURES).repartition(PARTITIONS, *KEYS).sortWithinPartitions(*KEYS, "label", *Z_FEATURES)
+        prepared[year] = table.checkpoint()
+        for spec in MODEL_SPECS:
+            jobs[year, spec.name] = (spec.build(), prepared[year].where(~F.col("is_test")))
+    fitted = models.fit_all(jobs, parallelism)
+    parts = [spark.createDataFrame([], BACKTEST_SCHEMA)]
+    for year, table in prepared.items():
+        train, test = table.where(~F.col("is_test")), table.where("is_test")
+        errors = []
+        predicted = test
+        for spec in MODEL_SPECS:
+            model, name = fitted[year, spec.name], "mse_" + spec.name.lower().replace(" ", "_").replace("_regression", "")
+            predicted = model.transform(predicted, {model.predictionCol: name})
+            errors.append(F.avg(F.pow(F.col("label") - F.col(name), 2)).alias(name))
+        n_train = train.agg(F.count("*")).scalar()
+        parts.append(_last_value_error(train, test).crossJoin(predicted.agg(*errors)).select(
+            F.lit(year).cast("int").alias("year"), n_train.alias("n_train"), "n_test", "mse_last_value", *[f"mse_{m}" for m in ("linear", "random_forest", "gradient_boosting")]))
+    return reduce(DataFrame.unionByName, parts)

@@ -20,7 +20,7 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiopanel.llm import bloom
@@ -35,6 +35,9 @@ COUNTED_AT_ONCE = 1 << 22
 COMMON_BITS = 26
 #: 64-bit words in the sketch of a set.
 SKETCH_WORDS = 32
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
+#: Smaller keys of a document that are kept beside each of its keys.
+LOOK_BACK = 8
 
 
 def _runs(ids: np.ndarray) -> np.ndarray:
@@ -173,22 +176,38 @@ def _sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": nodes, "size": sizes, **{f"s{i}": odd[:, i].view(np.int64) for i in range(SKETCH_WORDS)}})
 
 
-def _possible_pairs(texts: DataFrame, members: DataFrame) -> DataFrame:
+def _sketched(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node``, ``size`` and the words of its ``sketch`` for every one of ``nodes``."""
+    words = ", ".join(f"{c} long" for c in ("node", "size", *SKETCH))
+    found = only_nodes(texts, nodes, 5).mapInPandas(_sketches, words).dropDuplicates(["node"])
+    return found.join(nodes, "node", "left_semi").select("node", "size", F.struct(*SKETCH).alias("sketch")).checkpoint()
+
+
+def _may_link() -> Column:
+    """Whether sketches ``a.sketch`` and ``b.sketch`` allow a link: linked sets of m and n shingles differ in at most (m + n) / 9."""
+    differ = reduce(add, (F.bit_count(F.col(f"a.sketch.{w}").bitwiseXOR(F.col(f"b.sketch.{w}"))) for w in SKETCH))
+    return (OF + LEAST) * differ <= (OF - LEAST) * (F.col("a.size") + F.col("b.size"))
+
+
+def _not_ruled_out(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (``a``, ``b``) that may link by their sketches, so that whole sets are only fetched for these."""
+    first, second = (sketches.select(F.col("node").alias(c), F.struct("size", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
+    both = pairs.join(first, "a").join(second, "b")
+    return both.select(F.struct("a", "of_a.*").alias("a"), F.struct("b", "of_b.*").alias("b")).filter(_may_link()).select("a.a", "b.b")
+
+
+def _possible_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) of ``members`` (``key``, ``node``, ``component``) that may link components.
 
-    They share a key, and their sketches don't rule out a link: linked sets of m and n shingles differ
-    in at most (m + n) / 9.
+    They share a key, and their sketches don't rule out a link. Near copies share many keys, but only the
+    smallest one has to bring a pair up: a pair is left out under a key if both have another shared key among the
+    ``LOOK_BACK`` smaller ones next to it.
     """
-    nodes = members.select("node").distinct()
-    words = [f"s{i}" for i in range(SKETCH_WORDS)]
-    sketches = only_nodes(texts, nodes, 5).mapInPandas(
-        _sketches, ", ".join(f"{c} long" for c in ("node", "size", *words))).dropDuplicates(["node"])
-    known = members.join(sketches, "node").checkpoint()
+    before = F.expr(f"collect_list(key) OVER (PARTITION BY node ORDER BY key ROWS BETWEEN {LOOK_BACK} PRECEDING AND 1 PRECEDING)")
+    known = members.withColumn("before", before).join(sketches, "node").checkpoint()
     a, b = known.alias("a"), known.alias("b")
-    differ = reduce(add, (F.bit_count(F.col(f"a.{w}").bitwiseXOR(F.col(f"b.{w}"))) for w in words))
-    most = (OF - LEAST) * (F.col("a.size") + F.col("b.size"))
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-                  & (F.col("a.component") != F.col("b.component")) & ((OF + LEAST) * differ <= most)).select(
+    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.component") != F.col("b.component"))
+                  & _may_link() & ~F.arrays_overlap("a.before", "b.before")).select(
         F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
@@ -281,13 +300,14 @@ def _judge(rows: DataFrame) -> DataFrame:
     shared = entries.select("key", "node", first.alias("hub"), following.alias("next")).filter(
         "hub <> node OR next <> node").select("key", "node", "hub").distinct().checkpoint()
     tried = shared.filter("hub <> node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
-    links = _linked(texts, tried).checkpoint()
+    sketches = _sketched(texts, tried.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    links = _linked(texts, _not_ruled_out(tried, sketches).checkpoint()).checkpoint()
 
     label = components(links)
     apart = _between_components(tried, label).select(F.col("a").alias("hub")).distinct()
     open_keys = (shared.join(apart, "hub", "left_semi").join(label, "node", "left")
                  .select("key", "node", F.coalesce("component", "node").alias("component"))).checkpoint()
-    more = _possible_pairs(texts, open_keys).join(tried, ["a", "b"], "left_anti").checkpoint()
+    more = _possible_pairs(open_keys, sketches).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():
         # One pair of each document mostly joins what its other pairs would only join again.
         links = links.unionByName(_linked(texts, more.groupBy("b").agg(F.min("a").alias("a")))).checkpoint()

@@ -35,6 +35,7 @@ COUNTED_AT_ONCE = 1 << 22
 COMMON_BITS = 26
 #: 64-bit words in the sketch of a set.
 SKETCH_WORDS = 32
+FOLDED_WORDS = 4
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 #: Smaller keys of a document that are kept beside each of its keys.
 LOOK_BACK = 8
@@ -183,17 +184,23 @@ def _sketched(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return found.join(nodes, "node", "left_semi").select("node", "size", F.struct(*SKETCH).alias("sketch")).checkpoint()
 
 
-def _may_link() -> Column:
+def _may_link(words: list[str] = SKETCH) -> Column:
     """Whether sketches ``a.sketch`` and ``b.sketch`` allow a link: linked sets of m and n shingles differ in at most (m + n) / 9."""
-    differ = reduce(add, (F.bit_count(F.col(f"a.sketch.{w}").bitwiseXOR(F.col(f"b.sketch.{w}"))) for w in SKETCH))
+    differ = reduce(add, (F.bit_count(F.col(f"a.sketch.{w}").bitwiseXOR(F.col(f"b.sketch.{w}"))) for w in words))
     return (OF + LEAST) * differ <= (OF - LEAST) * (F.col("a.size") + F.col("b.size"))
 
 
 def _not_ruled_out(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) that may link by their sketches, so that whole sets are only fetched for these."""
-    first, second = (sketches.select(F.col("node").alias(c), F.struct("size", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
-    both = pairs.join(first, "a").join(second, "b")
-    return both.select(F.struct("a", "of_a.*").alias("a"), F.struct("b", "of_b.*").alias("b")).filter(_may_link()).select("a.a", "b.b")
+    """The pairs (``a``, ``b``) that may link by their sketches, so that whole sets are only fetched for these.
+
+    Most pairs are already ruled out by folded sketches, whose slots stand for several slots each; these travel with all pairs.
+    """
+    folded = [reduce(Column.bitwiseXOR, (F.col(f"sketch.{w}") for w in SKETCH[i::FOLDED_WORDS])).alias(SKETCH[i]) for i in range(FOLDED_WORDS)]
+    for of, words in ((sketches.select("node", "size", F.struct(*folded).alias("sketch")), SKETCH[:FOLDED_WORDS]), (sketches, SKETCH)):
+        first, second = (of.select(F.col("node").alias(c), F.struct("size", "sketch").alias(f"of_{c}")) for c in ("a", "b"))
+        both = pairs.join(first, "a").join(second, "b").select(F.struct("a", "of_a.*").alias("a"), F.struct("b", "of_b.*").alias("b"))
+        pairs = both.filter(_may_link(words)).select("a.a", "b.b")
+    return pairs
 
 
 def _possible_pairs(members: DataFrame, sketches: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ from regiopanel.llm.shingles import blocks, mix
 from regiopanel.sources import workspace
 
 BITMAP_BITS = 26
+#: Bytes of text whose words are counted before they are sent on; repeated words travel once for each such block.
+COUNTED_AT_ONCE = 4 << 20
 #: N-grams that a task holds before it sends its filters on, and occurrences that a shard is made for.
 HELD, PER_SHARD = 1 << 20, 1 << 22
 
@@ -70,7 +72,7 @@ class Words:
 
 def _read(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[tuple[Words, pd.Series]]:
     for batch in batches:
-        for first, texts in blocks(batch["text"]):
+        for first, texts in blocks(batch["text"], COUNTED_AT_ONCE):
             part = batch.iloc[first:first + len(texts)]
             yield Words(texts, part["language_id"].to_numpy().view(np.uint64), seed), part["language"]
 

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 
 WORDS = 5
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 _random = np.random.default_rng(20240229)
 _BYTE = _random.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -26,13 +26,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def blocks(texts) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts as bytes (null as empty), about ``BLOCK_BYTES`` at a time, with the first one's position."""
+def blocks(texts, most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts as bytes (null as empty), about ``most`` bytes at a time, with the first one's position."""
     first, held, size = 0, [], 0
     for i, text in enumerate(texts):
         held.append(text if isinstance(text, bytes) else (text or "").encode("utf-8"))
         size += len(held[-1])
-        if size >= BLOCK_BYTES:
+        if size >= most:
             yield first, held
             first, held, size = i + 1, [], 0
     if held:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SHARD_VECTORS = 8192
 QUERY_BLOCK = 1024
 LAYER_RATIO = 16
+#: Cosines and directions that agree to so many decimals are equal; the rest is rounding noise.
+PLACES = 12
 INDEX_TYPE = "shard long, vectors binary, members array<array<bigint>>, layers array<binary>, dim int"
 
 
@@ -116,15 +118,24 @@ def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """One row per shard: its distinct vectors, up to ``k + 1`` smallest ids of each, and the graph's layers.
+    """One row per shard: a vector for each distinct direction, its ``k + 1`` smallest ids, and the graph's layers.
 
-    Equal vectors are one node, so a vector that fills a third of the table does not fill a shard.
-    More ids than ``k + 1`` of one vector can never be among the ``k`` nearest, ties going to small ids.
+    Vectors of one direction are equally near to everything, whatever their lengths, so they are one node: a direction
+    that fills a third of the table does not fill a shard. More ids than ``k + 1`` of one direction can never be among
+    the ``k`` nearest, ties going to small ids. Directions are told apart to ``PLACES`` decimals. An id with several vectors takes part
+    with each of them.
     """
     count = vectors.count()
-    salted = vectors.groupBy("vector", F.pmod(F.xxhash64("id"), F.lit(64)).alias("salt")).agg(
-        F.slice(F.array_sort(F.collect_set("id")), 1, k + 1).alias("ids"))
-    nodes = salted.groupBy("vector").agg(F.slice(F.array_sort(F.flatten(F.collect_list("ids"))), 1, k + 1).alias("ids"))
+    largest = F.array_max(F.transform("vector", F.abs))
+    scaled = vectors.withColumn("scaled", F.transform("vector", lambda x: x / largest))
+    length = F.sqrt(F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x))
+    directed = scaled.withColumn("direction", F.transform("scaled", lambda x: F.round(x / length, PLACES)))
+    some = F.min(F.struct("id", "vector")).alias("some")
+    salted = directed.groupBy("direction", F.pmod(F.xxhash64("id"), F.lit(64)).alias("salt")).agg(
+        F.slice(F.array_sort(F.collect_set("id")), 1, k + 1).alias("ids"), some)
+    nodes = salted.groupBy("direction").agg(
+        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("ids")))), 1, k + 1).alias("ids"), F.min("some").alias("some")).select(
+        "direction", "ids", "some.vector")
     shards = -(-max(count, 1) // shard_vectors)
 
     def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -134,7 +145,7 @@ def build_index(vectors: DataFrame, k: int, shard_vectors: int = SHARD_VECTORS)
         return pd.DataFrame({"shard": [key[0]], "vectors": [whole.tobytes()], "members": [[list(i) for i in rows["ids"]]],
                              "layers": [layers], "dim": [whole.shape[1]]})
 
-    dealt = nodes.withColumns({"shard": F.pmod(F.xxhash64("vector"), F.lit(shards)), "order": F.xxhash64("vector", F.lit(1))})
+    dealt = nodes.withColumns({"shard": F.pmod(F.xxhash64("direction"), F.lit(shards)), "order": F.xxhash64("direction", F.lit(1))})
     return dealt.groupBy("shard", F.size("vector").alias("size")).applyInPandas(build, INDEX_TYPE)
 
 
@@ -162,7 +173,7 @@ def search(index: DataFrame, queries: DataFrame, k: int, beam: int = 96) -> Data
                 yield _search_shard(row, k, beam)
 
     found = pairs.mapInPandas(run, "query_id long, vec_id long, score double")
-    rank = F.expr("row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+    rank = F.expr(f"row_number() OVER (PARTITION BY query_id ORDER BY round(score, {PLACES}) DESC, vec_id)")
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -181,7 +192,8 @@ def _search_shard(row, k: int, beam: int) -> pd.DataFrame:
     for i, found in enumerate(near):
         found = found[found >= 0]
         score = (exact[found] * queries[i]).sum(axis=1)
-        best = found[np.argsort(-score, kind="stable")[:k + 1]]
+        # With the k + 1 best nodes come all that tie with the last of them.
+        best = found[score >= np.sort(score)[-min(k + 1, len(score))] - 10.0**-PLACES] if len(score) else found
         members = [(float((exact[j] * queries[i]).sum()), int(m)) for j in best for m in row.members[j] if m != ids[i]]
-        out += [(int(ids[i]), m, s) for s, m in sorted(members, key=lambda x: (-x[0], x[1]))[:k]]
+        out += [(int(ids[i]), m, s) for s, m in sorted(members, key=lambda x: (-round(x[0], PLACES), x[1]))[:k]]
     return pd.DataFrame(out, columns=["query_id", "vec_id", "score"])

@@ -343,3 +343,16 @@ def test_risk_is_minimised_as_by_a_plain_loop():
     assert found < risk(np.zeros(6), np.log(prior / (1 - prior)))
     for _ in range(60):  # no small step makes it clearly better
         assert found <= risk(weights + rng.normal(0, 0.05, 6), bias + rng.normal(0, 0.05)) + 2e-3
+
+
+def test_directions_of_any_length_tie(spark):
+    rng = np.random.default_rng(12)
+    base = rng.normal(size=8)
+    rows = [(i, (base * rng.uniform(0.001, 1e6)).tolist()) for i in range(1, 21)] + [(100 + i, rng.normal(size=8).tolist()) for i in range(100)]
+    # Two directions at the same angle to the first axis, and the axis itself.
+    rows += [(300, [1.0] + [0.0] * 7), (302, [0.99, 0.1] + [0.0] * 6), (301, [9.9, 0.0, 1.0] + [0.0] * 5)]
+    table = ann.usable(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "vec_id", "embedding")
+    got = ann.search(ann.build_index(table, 5, shard_vectors=50), table.filter("id in (3, 20, 300)"), 5).collect()
+    found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (3, 20, 300)}
+    assert found[3] == [1, 2, 4, 5, 6] and found[20] == [1, 2, 3, 4, 5] and found[300][:2] == [301, 302]
+    assert all(abs(r.score - 1) < 1e-12 for r in got if r.query_id == 20)

@@ -7,10 +7,10 @@ occurs once, inside them too, are unique. The others are dealt to shards by
 gram, equal stretches as one that is known to have copies, and each shard's
 suffix array and common prefixes show which other strings occur again.
 
-A frequent line in many surroundings puts much text under one gram. Where that is
+A frequent passage in many surroundings puts much text under one gram. Where that is
 more than a shard should get from one gram, the strings are filed again under
-grams nearly as long as they are, and what is still too much is counted string by
-string.
+grams nearly as long as they are, and what is still too much under themselves, so
+that a gram has one string. Every result comes from a shard's suffix array.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from regiopanel.llm import suffix_array
 from regiopanel.llm.near_dedup import only_nodes
 from regiopanel.llm.shingles import blocks, mix
 
-GRAM = 32
+#: Bytes in a gram, or half a string's if that is less. Long grams seldom occur again unless a whole string does.
+GRAM = 100
 SHARD_BYTES = 2 << 20
 #: Most text that is compared under one gram.
 GRAM_BYTES = SHARD_BYTES // 4
@@ -68,7 +69,7 @@ def rolling_hash(values: np.ndarray, size: int) -> np.ndarray:
     return mix((sums[size:] - sums[:-size]) * down[:len(values) - size + 1])
 
 
-def stretches(texts: list[bytes], length: int, size: int = GRAM) -> tuple[np.ndarray, ...]:
+def stretches(texts: list[bytes], length: int, size: int) -> tuple[np.ndarray, ...]:
     """Runs of ``length``-byte strings filed under one gram of ``size`` bytes.
 
     Gives text position, first start, number of starts, gram, a digest of the bytes covered, and
@@ -137,26 +138,7 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, list[tuple[in
     return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), [tuple(x) for x in merged]
 
 
-def _each_repeated(texts: DataFrame, length: int) -> DataFrame:
-    """What ``_repeated_runs`` gives, by counting two hashes of every single string."""
-
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            nodes = batch["node"].to_numpy()
-            for first, block in blocks(batch["text"]):
-                data, sizes = np.frombuffer(b"".join(block), np.uint8), np.array([len(t) for t in block])
-                owner, ends = np.repeat(np.arange(len(block)), sizes), np.cumsum(sizes)
-                at = np.flatnonzero(np.arange(len(data)) + length <= ends[owner])
-                if len(at):
-                    one, other = (rolling_hash(table[data], length)[at].view(np.int64) for table in (_BYTE, _BYTE[::-1]))
-                    yield pd.DataFrame({"node": nodes[first + owner[at]], "from": at - (ends - sizes)[owner[at]], "one": one, "other": other})
-
-    found = texts.mapInPandas(strings, "node long, from long, one long, other long").checkpoint()
-    again = found.groupBy("one", "other").count().filter("count > 1").select("one", "other")
-    return found.join(again, ["one", "other"]).select("node", "from", (F.col("from") + 1).alias("to"))
-
-
-def _repeated_runs(texts: DataFrame, length: int, size: int = GRAM) -> DataFrame:
+def _repeated_runs(texts: DataFrame, length: int, size: int) -> DataFrame:
     """``node`` and runs (``from``, ``to``) of starts whose ``length`` bytes start anywhere else in ``texts`` too.
 
     ``texts`` has ``node`` and ``text`` (bytes); strings are filed under grams of ``size`` bytes.
@@ -197,7 +179,8 @@ def _repeated_runs(texts: DataFrame, length: int, size: int = GRAM) -> DataFrame
         return pd.DataFrame(rows, columns=["gram", "digest", "from", "to"])
 
     sizes = wanted.groupBy("gram").agg(F.sum(F.col("count") + length).alias("bytes"))
-    large = sizes.filter(F.col("bytes") > GRAM_BYTES).select("gram").checkpoint()
+    # Filed under itself, a string is alone under its gram.
+    large = sizes.filter((F.col("bytes") > GRAM_BYTES) & F.lit(size < length)).select("gram").checkpoint()
     refile = not large.isEmpty()
     small = wanted.join(large, "gram", "left_anti").checkpoint() if refile else wanted
     shards = max(1, -(-(small.agg(F.sum(F.col("count") + length)).first()[0] or 0) // SHARD_BYTES))
@@ -209,8 +192,8 @@ def _repeated_runs(texts: DataFrame, length: int, size: int = GRAM) -> DataFrame
         # What has copies goes in twice, so that all its strings count as repeated.
         twice = held.select("node", F.col("piece").alias("text")).unionByName(
             held.filter("copied").select("node", F.col("piece").alias("text")))
-        longer = length - (length - GRAM) // 24
-        runs = _repeated_runs(twice, length, longer) if size < longer < length else _each_repeated(twice, length)
+        longer = length - (length - size) // 24
+        runs = _repeated_runs(twice, length, longer if longer - size > length // 2 else length)
         repeated = repeated.unionByName(held.select("node", "gram", "digest").join(runs, "node").drop("node"))
     return found.join(repeated.distinct(), ["gram", "digest"]).select(
         "node", (F.col("start") + F.col("from")).alias("from"), (F.col("start") + F.col("to")).alias("to"))
@@ -218,7 +201,7 @@ def _repeated_runs(texts: DataFrame, length: int, size: int = GRAM) -> DataFrame
 
 def _repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """``node`` and its ``spans`` (arrays of first byte and end) for texts with repeated strings."""
-    runs = _repeated_runs(texts.select("node", F.col("text").cast("binary").alias("text")), length)
+    runs = _repeated_runs(texts.select("node", F.col("text").cast("binary").alias("text")), length, min(GRAM, -(-length // 2)))
     return runs.groupBy("node").agg(F.collect_set(F.struct(
         F.col("from").alias("a"), (F.col("to") + length - 1).alias("b"))).alias("spans"))
 
@@ -231,8 +214,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     UTF-8 bytes) and the ``carry`` columns. Strings never cross texts; all occurrences go, the first one
     too, and overlapping ones count. Null texts count as empty; texts shorter than ``length`` stay whole.
     """
-    if length <= GRAM:
-        raise ValueError(f"length must be over {GRAM} bytes")
+    if length < 1:
+        raise ValueError("length must be at least 1 byte")
     return remove_spans(docs, lambda texts: _repeated_spans(texts, length), id_col, text_col, carry)
 
 

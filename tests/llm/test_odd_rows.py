@@ -356,3 +356,21 @@ def test_directions_of_any_length_tie(spark):
     found = {q: [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] for q in (3, 20, 300)}
     assert found[3] == [1, 2, 4, 5, 6] and found[20] == [1, 2, 3, 4, 5] and found[300][:2] == [301, 302]
     assert all(abs(r.score - 1) < 1e-12 for r in got if r.query_id == 20)
+
+
+@pytest.mark.parametrize("length, most", [(9, 40), (60, 300), (60, 1 << 20)])
+def test_repeats_of_any_length(spark, monkeypatch, length, most):
+    """Short strings over few letters put nearly all text under frequent grams."""
+    monkeypatch.setattr(span_dedup, "GRAM_BYTES", most)
+    rng = random.Random(length)
+    shared = "".join(rng.choices("ab", k=70))
+    texts = ["".join(rng.choices("ab", k=rng.randint(0, 90))) + shared[rng.randint(0, 9):] * rng.randint(0, 2) for _ in range(40)]
+    seen = Counter(t[i:i + length] for t in texts for i in range(len(t) - length + 1))
+    want = {}
+    for k, t in enumerate(texts):
+        covered = np.zeros(len(t), bool)
+        for i in range(len(t) - length + 1):
+            covered[i:i + length] |= seen[t[i:i + length]] > 1
+        want[k] = bytes(np.frombuffer(t.encode(), np.uint8)[~covered])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: bytes(r.kept) for r in span_dedup.remove_repeats(docs, length=length).collect()} == want

@@ -115,3 +115,21 @@ def pack(
                                       (("piece_start", 0), ("piece_length", 0), ("sequence", None), ("sequence_start", None))))
     kind = docs.schema[id_col].dataType
     return packed.unionByName(empty).withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_col)
+
+
+def with_pieces(placed: DataFrame, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """``placed``, the result of ``pack`` for lengths in bytes, with ``piece``: the UTF-8 bytes that go there.
+
+    Joined in the order of ``sequence_start``, the pieces of a sequence are its content. A piece may end within
+    a character, which the document's next piece completes. Empty and null texts give empty pieces. Rows of ``docs``
+    with one id must be equal, and rows with a null id are left out. Columns named in ``carry`` come along.
+    Each text is moved once, however many pieces it has.
+    """
+    where = F.struct("piece_start", "piece_length", "sequence", "sequence_start")
+    pieces = placed.groupBy(F.col(id_col).alias("id")).agg(F.collect_list(where).alias("pieces"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).cast("binary").alias("bytes"),
+                        F.struct(F.lit(0).alias("_"), *carry).alias("row")).dropDuplicates(["id"])
+    cut = F.expr("""transform(pieces, p -> named_struct(
+        'piece_start', p.piece_start, 'piece_length', p.piece_length, 'sequence', p.sequence, 'sequence_start', p.sequence_start,
+        'piece', substring(bytes, cast(p.piece_start + 1 as int), cast(p.piece_length as int))))""")
+    return pieces.join(texts, "id").select(F.col("id").alias(id_col), *(F.col("row")[c].alias(c) for c in carry), F.inline(cut))

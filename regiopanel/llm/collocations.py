@@ -111,7 +111,7 @@ def bitmap(keys: DataFrame) -> np.ndarray:
     """The leading bits of all values of ``key``, as one bitmap of 2 ** ``BITMAP_BITS`` bits."""
     at = F.shiftrightunsigned("key", 64 - BITMAP_BITS)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (at % 64).cast("int"))
-    rows = keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - BITMAP_BITS}) div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    rows = keys.groupBy(F.expr(f"shiftrightunsigned(key, {64 - BITMAP_BITS}) div 64").alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow().to_pandas()
     out = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
     out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
     return out

@@ -147,7 +147,7 @@ def train(docs: DataFrame, text_col: str = "text", language_col: str = "lang", m
             yield pd.DataFrame({"language": language, "gram": at, "n": total[at]})
 
     counted = sample.select("language", F.lower("text").alias("text")).mapInPandas(count, "language string, gram int, n long")
-    found = counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas()
+    found = counted.groupBy("language", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.full((1 << BITS, len(languages)), SMOOTHING)
     counts[found["gram"].to_numpy(np.int64), found["language"].map(languages.index).to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
     return LanguageModel(languages, np.log(counts / counts.sum(0)).astype(np.float32), penalty)

@@ -136,7 +136,7 @@ def _common_bitmap(frequent: DataFrame) -> np.ndarray:
     common = frequent.groupBy("digest").agg(F.sum("n_shingles").alias("times")).filter(F.col("times") >= COMMON)
     bit = F.call_function("shiftrightunsigned", F.col("digest"), F.lit(64 - COMMON_BITS))
     words = common.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (F.col("bit") % 64).cast("int"))).alias("bits")).toArrow().to_pandas()
     bitmap = np.zeros(1 << (COMMON_BITS - 6), np.int64)
     bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return bitmap.view(np.uint64)

@@ -60,8 +60,8 @@ def _sample(docs: DataFrame, ids: DataFrame, rows: int) -> list[np.ndarray]:
     order = F.xxhash64("id")
     picked = ids.select("id", order.alias("order")).distinct().orderBy("order").limit(rows)
     texts = docs.join(F.broadcast(picked.select("id")), "id", "left_semi").select("id", word_features(F.col("text")).alias("features"))
-    found = texts.groupBy("id").agg(F.min("features").alias("features")).select(order.alias("order"), "features").toPandas()
-    return [np.asarray(f, dtype=np.int64) for f in found.sort_values("order", kind="stable")["features"]]
+    found = texts.groupBy("id").agg(F.min("features").alias("features")).select(order.alias("order"), "features").toArrow()
+    return [row.values.to_numpy() for row in found.sort_by("order")["features"]]
 
 
 def _telling(positive: list[np.ndarray], unlabelled: list[np.ndarray], most: int, least_z: float) -> np.ndarray:

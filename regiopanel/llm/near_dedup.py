@@ -312,7 +312,9 @@ def _judge(rows: DataFrame) -> DataFrame:
 
     label = components(links)
     apart = _between_components(tried, label).select(F.col("a").alias("hub")).distinct()
-    open_keys = (shared.join(apart, "hub", "left_semi").join(label, "node", "left")
+    # By hub, a large group has a row for each key of each document, but only its first document's keys are looked up there.
+    unsettled = shared.select("key", "hub").distinct().join(apart, "hub", "left_semi").select("key")
+    open_keys = (shared.join(unsettled, "key", "left_semi").join(label, "node", "left")
                  .select("key", "node", F.coalesce("component", "node").alias("component"))).checkpoint()
     more = _possible_pairs(open_keys, sketches).join(tried, ["a", "b"], "left_anti").checkpoint()
     if not more.isEmpty():

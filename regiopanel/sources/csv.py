@@ -40,6 +40,10 @@ READ_OPTIONS = {
 }
 
 
+#: Rows in a compressed file.
+COMPRESSED_ROWS = 250_000
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, multi_line: bool = False) -> DataFrame:
     """Read headed CSV files with a declared schema (no inference pass).
 
@@ -67,15 +71,17 @@ def restore_empty_strings(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", compressed: bool = False) -> None:
     """Write ``df`` as headed CSV files (one header line per file).
 
     By default an existing ``path`` is an error; pass ``mode="overwrite"`` to
-    replace an earlier export there.
+    replace an earlier export there. ``compressed`` files are gzipped, which takes a
+    fraction of the space; each is read by one task, so they hold a bounded number of rows.
     """
+    packing = {"compression": "gzip", "maxRecordsPerFile": COMPRESSED_ROWS} if compressed else {}
     (
         df.write.mode(mode)
-        .options(**_COMMON)
+        .options(**_COMMON, **packing)
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

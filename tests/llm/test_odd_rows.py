@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import uuid
 from collections import Counter
 
@@ -233,6 +234,17 @@ def test_tokenizer_matches_the_library(spark, docs, none, rows):
         assert codec.encode(text).tolist() == own.encode_ordinary(text)
 
 
+def test_tokenizer_holds_little_for_each_word():
+    codec = byte_bpe.Codec(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    rng = random.Random(5)
+    text = " ".join("".join(rng.choices("abcdefghijk", k=9)) for _ in range(20_000))
+    tracemalloc.start()
+    codec.encode(text)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 190 * 20_000
+
+
 def test_url_filter(spark):
     urls = [None, "", "no-scheme.net/", "http://NET/", "https://a.b.net/x?y#z", "x://net", "http://subnet/", "http://example.net/en/1",
             "http://w.Example.net/en", "http://x.org/fr/?q", "http://x.org?/fr/", "http://a.net:80/", "http://\u00c4.net/"]

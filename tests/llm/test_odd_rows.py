@@ -173,6 +173,17 @@ def test_passages_of_over_50_words(spark):
     assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").count() == 0
 
 
+def test_repeats_have_one_row_for_each_text(spark, monkeypatch):
+    """However often strings are filed again, a text's repeated ones come as a few runs that don't touch."""
+    monkeypatch.setattr(span_dedup, "GRAM_BYTES", 2000)
+    passage = _text(52, 90)
+    texts = [(i, f"{_text(900 + i, 40)}{passage}{_text(950 + i, 40)}".encode(), 1) for i in range(20)]
+    rows = spark.createDataFrame(texts, "node long, text binary, times int")
+    got = {r.node: [tuple(x) for x in r.runs] for r in span_dedup.repeated_runs(rows, 400, 100).collect()}
+    assert span_dedup.repeated_runs(rows, 400, 100).count() == len(got) == 20
+    assert all(len(runs) == 1 and runs[0][1] - runs[0][0] >= len(passage) - 399 for runs in got.values())
+
+
 def test_replacement_characters_stay(spark):
     """Texts may hold U+FFFD themselves (made up here); cutting passages leaves it in place."""
     shared = _text(41, 60)

@@ -173,6 +173,20 @@ def test_passages_of_over_50_words(spark):
     assert corpus_pipeline.cut_repeats(spark, docs.limit(0), "").count() == 0
 
 
+def test_passages_come_from_suffix_arrays(spark, monkeypatch, tmp_path):
+    compare, shared = span_dedup.repeated_starts, _text(51, 55)
+
+    def watched(pieces, length, copied=None):
+        found = compare(pieces, length, copied)
+        (tmp_path / uuid.uuid4().hex).write_text(str(sum(map(len, found))))
+        return found
+
+    monkeypatch.setattr(span_dedup, "repeated_starts", watched)
+    docs = spark.createDataFrame([(i, f"{_text(60 + i, 20)} {shared} {i}", 0) for i in range(3)], "doc_id long, text string, n_chars long")
+    assert not any(shared in r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect())
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) > 0
+
+
 def test_repeats_have_one_row_for_each_text(spark, monkeypatch):
     """However often strings are filed again, a text's repeated ones come as a few runs that don't touch."""
     monkeypatch.setattr(span_dedup, "GRAM_BYTES", 2000)
